@@ -18,7 +18,7 @@ from pollwright.sources.tables import once_per_exchange, successful
 
 RESULT_FIELDS = (
     "position", "name", "path", "definite", "supported", "parsed", "found",
-    "value", "matches", "n",
+    "value", "matches", "n", "kind", "text", "match_kinds", "match_texts",
 )
 
 
@@ -32,7 +32,9 @@ def evaluate_specs(df: DataFrame, specs: str = "specs", body: str = "body",
     (definite: the text, strings unquoted, others compact JSON, NULL for
     null or missing; indefinite: the compact JSON array of matches);
     matches (indefinite: each match as text, NULL elements for JSON null);
-    n (number of matches).
+    n (number of matches); kind and text of the definite node, and
+    match_kinds / match_texts of the matches, for callers that need the
+    JSON kind (records, bindings).
     """
     b = f"`{body}`"
     needs_all = f"exists(`{specs}`, ns -> ns.steps IS NOT NULL AND NOT ns.definite)"
@@ -50,7 +52,9 @@ def evaluate_specs(df: DataFrame, specs: str = "specs", body: str = "body",
         "'found', IF(res.definite, res.node IS NOT NULL, coalesce(size(res.ms) > 0, false)), "
         f"'value', IF(res.definite, {jp.value_text('res.node')}, "
         f"IF(res.ms IS NULL, NULL, {jp.matches_json('res.ms')})), "
-        f"'matches', transform(res.ms, mnode -> {jp.value_text('mnode')}), 'n', size(res.ms))"
+        f"'matches', transform(res.ms, mnode -> {jp.value_text('mnode')}), 'n', size(res.ms), "
+        "'kind', res.node.k, 'text', res.node.v, "
+        "'match_kinds', transform(res.ms, mk -> mk.k), 'match_texts', transform(res.ms, mt -> mt.v))"
     )
     expr = (
         f"element_at(transform(array({jp.root_node(b)}), rootn -> "
