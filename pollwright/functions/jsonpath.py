@@ -87,10 +87,11 @@ def _object_children(x: str) -> str:
         "'var', oe3.var, 'i', oj))"
     )
     return (
-        f"element_at(transform(array(named_struct('ks', map_keys({ms}), 'vs', map_values({ms}), "
-        f"'ws', map_values({mv}))), oc -> "
+        f"element_at(transform(array(named_struct('m', {ms}, 'w', {mv})), om0 -> "
+        "element_at(transform(array(named_struct('ks', map_keys(om0.m), 'vs', map_values(om0.m), "
+        "'ws', map_values(om0.w))), oc -> "
         f"element_at(transform(array({entries}), oents -> "
-        f"element_at(transform(array({dedup}), odd -> transform({renum}, oe2 -> {node})), 1)), 1)), 1)"
+        f"element_at(transform(array({dedup}), odd -> transform({renum}, oe2 -> {node})), 1)), 1)), 1)), 1)"
     )
 
 
@@ -340,9 +341,13 @@ def eval_indefinite(steps: str, nodes: str) -> str:
     parent_ok = (
         "IF(stp.deep, exists(pars, pq -> slice(nd.p, 1, size(pq)) = pq), array_contains(pars, nd.p))"
     )
+    # After a deep scan from a set holding the root, every node qualifies by
+    # position; the per-node ancestor test is skipped then.
     step = (
         "element_at(transform(array(transform(cur, cn -> cn.o)), pars -> "
-        f"filter(allns, nd -> nd.p IS NOT NULL AND {parent_ok} AND coalesce({sel}, false))), 1)"
+        "IF(stp.deep AND exists(pars, pr -> size(pr) = 0), "
+        f"filter(allns, nd -> nd.p IS NOT NULL AND coalesce({sel}, false)), "
+        f"filter(allns, nd -> nd.p IS NOT NULL AND {parent_ok} AND coalesce({sel}, false)))), 1)"
     )
     return (
         f"element_at(transform(array({nodes}), allns -> IF(allns IS NULL, NULL, "

@@ -70,9 +70,16 @@ def descriptor_specs(endpoints: DataFrame) -> DataFrame:
 
 
 def successful_exchanges(responses: DataFrame, *columns: str) -> DataFrame:
-    """Status-200 exchanges once per exchange_id, with the given columns."""
+    """Status-200 exchanges once per exchange_id, with the given columns.
+
+    The deduplication shuffle is hashed on exchange_id into the session's
+    shuffle partition count and kept at that width: body parsing after it
+    is CPU-bound, so partitions must not be merged by size.
+    """
     cols = ["exchange_id", *[c for c in columns if c != "exchange_id"]]
-    return once_per_exchange(successful(responses).select(*cols))
+    n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ex = successful(responses).select(*cols).repartition(n, "exchange_id")
+    return once_per_exchange(ex)
 
 
 def exchanges_with_specs(endpoints: DataFrame, responses: DataFrame,

@@ -135,3 +135,51 @@ def rest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_log_lines(lines: DataFrame, path: str) -> None:
     """Write log lines as a text folder, one line per row."""
     lines.select("line").write.mode("errorifexists").text(path)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views.
+EXCHANGES_ONCE = "(SELECT DISTINCT ON (exchange_id) * FROM responses ORDER BY exchange_id)"
+
+EXCHANGE_DEDUP_SQL = """
+SELECT exchange_id, any_value(endpoint_id) AS endpoint_id, any_value(method) AS method,
+       any_value(url) AS url, any_value(form) AS form, any_value(status) AS status,
+       any_value(body) AS body, any_value(fetched_at) AS fetched_at, any_value(stored_at) AS stored_at,
+       count(*) AS copies
+FROM responses GROUP BY exchange_id
+"""
+
+EXCHANGE_OUTCOMES_SQL = f"""
+SELECT endpoint_id, status, coalesce(status = 200, false) AS ok, count(*) AS exchanges,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM {EXCHANGES_ONCE} GROUP BY endpoint_id, status
+"""
+
+ENDPOINT_AVAILABILITY_SQL = f"""
+SELECT endpoint_id, CAST(fetched_at AS DATE) AS day, count(*) AS exchanges,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_err,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_err,
+       count(*) FILTER (WHERE NOT (status = 200 OR status BETWEEN 400 AND 599) OR status IS NULL) AS other,
+       count(*) FILTER (WHERE status = 200) / count(*) AS ok_ratio
+FROM {EXCHANGES_ONCE} GROUP BY 1, 2
+"""
+
+LATE_EXCHANGES_SQL = f"""
+SELECT exchange_id, endpoint_id, fetched_at, stored_at,
+       (epoch_us(stored_at) - epoch_us(fetched_at)) / 1e6 AS delay_s
+FROM {EXCHANGES_ONCE} WHERE (epoch_us(stored_at) - epoch_us(fetched_at)) / 1e6 > 3600
+"""
+
+HOURLY_REQUEST_VOLUME_SQL = f"""
+SELECT lower(regexp_extract(url, '://([^:/?]*)', 1)) AS host, date_trunc('hour', fetched_at) AS hour,
+       count(*) AS requests, count(*) FILTER (WHERE upper(method) = 'POST') AS posts,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 200) AS failed,
+       coalesce(sum(octet_length(encode(body))), 0) AS body_bytes
+FROM {EXCHANGES_ONCE} GROUP BY 1, 2
+"""
+
+STATUS_ROLLUP_SQL = f"""
+SELECT e.apptype, r.status, CAST(grouping(e.apptype, r.status) AS INTEGER) AS level, count(*) AS exchanges
+FROM {EXCHANGES_ONCE} r LEFT JOIN endpoints e ON r.endpoint_id = e.id
+GROUP BY ROLLUP (e.apptype, r.status)
+"""

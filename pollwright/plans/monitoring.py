@@ -358,3 +358,31 @@ def yarn_running_apps(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce(F.size(apps), F.lit(0)).cast("int").alias("listed"), ids.alias("ids"))
     out = out.withColumn("listed", F.when(F.col("listed") < 0, 0).otherwise(F.col("listed")))
     return out.dropDuplicates(["exchange_id"])
+
+
+# Reference SQL (DuckDB dialect) for the flagship query, over the tables as views.
+NODE_REJECTIONS_SQL = """
+WITH x AS (
+  SELECT DISTINCT ON (exchange_id) exchange_id, endpoint_id, fetched_at, body FROM responses
+  WHERE status = 200 AND contains(url, '/_cat/thread_pool') AND json_valid(body) AND json_type(body) = 'ARRAY'
+  ORDER BY exchange_id),
+el AS (
+  SELECT exchange_id, endpoint_id, fetched_at, e.value AS el, e.key AS pos
+  FROM x, json_each(x.body) e),
+rd AS (
+  SELECT exchange_id, endpoint_id, fetched_at, pos, json_extract_string(el, '$.ip') AS ip,
+         json_extract_string(el, '$."bulk.rejected"') AS c
+  FROM el WHERE json_type(el) = 'OBJECT' AND json_type(el, '$.ip') = 'VARCHAR'
+    AND json_type(el, '$."bulk.rejected"') = 'VARCHAR'),
+first_ip AS (
+  SELECT * FROM rd QUALIFY row_number() OVER (PARTITION BY exchange_id, ip ORDER BY CAST(pos AS INT)) = 1),
+v AS (
+  SELECT endpoint_id, ip, fetched_at, exchange_id, CAST(trim(c) AS BIGINT) AS value
+  FROM first_ip WHERE regexp_matches(c, '^\\s*\\+?[0-9]+\\s*$')),
+p AS (
+  SELECT *, lag(value) OVER (PARTITION BY endpoint_id, ip ORDER BY fetched_at, exchange_id) AS prev FROM v)
+SELECT endpoint_id, ip, count(*) AS polls, count(*) - 1 AS intervals,
+       coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value >= prev THEN value - prev ELSE value END), 0)
+         AS rejections
+FROM p GROUP BY endpoint_id, ip
+"""

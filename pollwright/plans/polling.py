@@ -86,7 +86,45 @@ def endpoint_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
     j = j.withColumn("prev_x", F.lag("exchange_id").over(w))
     j = j.where(F.col("prev_x").isNull() | (F.col("prev_x") != F.col("exchange_id")))
     j = j.withColumn("gap_end", F.lead("fetched_at").over(w))
-    j = j.withColumn("gap_ms", F.unix_millis("gap_end") - F.unix_millis("fetched_at"))
+    j = j.withColumn("gap_ms", F.floor((F.unix_micros("gap_end") - F.unix_micros("fetched_at")) / 1000)
+                     .cast("bigint"))
     j = j.where(F.col("gap_ms") > 2 * F.col("schedule"))
     return j.select("endpoint_id", F.col("fetched_at").alias("gap_start"), "gap_end", "gap_ms",
                     (F.floor(F.col("gap_ms") / F.col("schedule")) - 1).cast("bigint").alias("missed"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views.
+CURRENT_STATE = """(SELECT id, max(executeTime) AS executeTime,
+    arg_max(syncValue, (executeTime, syncValue)) AS syncValue, count(*) AS versions
+    FROM poll_state GROUP BY id)"""
+
+ATTACH_STATE_SQL = f"""
+SELECT e.id, s.executeTime, s.syncValue FROM endpoints e LEFT JOIN {CURRENT_STATE} s ON e.id = s.id
+"""
+
+DUE_DESCRIPTORS_SQL = f"""
+SELECT e.id, e.schedule, s.executeTime,
+       CASE WHEN e.schedule IS NULL OR e.schedule = 0 THEN true
+            WHEN e.schedule > 0 THEN 1773154800000 > e.schedule + coalesce(s.executeTime, 0)
+            WHEN e.schedule = -1 THEN s.executeTime IS NOT NULL
+            ELSE false END AS due
+FROM endpoints e LEFT JOIN {CURRENT_STATE} s ON e.id = s.id
+"""
+
+STATE_ORPHANS_SQL = f"""
+SELECT s.id, 'orphan_state' AS kind, s.versions, s.executeTime AS last_run
+FROM {CURRENT_STATE} s WHERE s.id NOT IN (SELECT id FROM endpoints)
+UNION ALL
+SELECT id, 'never_ran', 0, NULL FROM endpoints WHERE id NOT IN (SELECT id FROM poll_state)
+"""
+
+ENDPOINT_POLL_GAPS_SQL = """
+WITH x AS (SELECT DISTINCT ON (exchange_id) exchange_id, endpoint_id, fetched_at FROM responses ORDER BY exchange_id),
+j AS (SELECT x.*, e.schedule,
+             lead(fetched_at) OVER (PARTITION BY endpoint_id ORDER BY fetched_at, exchange_id) AS gap_end
+      FROM x JOIN endpoints e ON x.endpoint_id = e.id WHERE e.schedule > 0)
+SELECT endpoint_id, fetched_at AS gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(fetched_at)) // 1000 AS gap_ms,
+       CAST(floor(((epoch_us(gap_end) - epoch_us(fetched_at)) // 1000) / schedule) - 1 AS BIGINT) AS missed
+FROM j WHERE (epoch_us(gap_end) - epoch_us(fetched_at)) // 1000 > 2 * schedule
+"""
