@@ -89,3 +89,18 @@ def test_crawl_levels_against_recorded_answers(spark):
         (1, "nations", "http://api.invalid/regions/2/nations", 500),
         (2, "custs", "http://api.invalid/nations/10/customers", 200),
     ]
+
+
+def test_snapshot_and_messages_round_trip(spark, tmp_path):
+    from pollwright.sources.snapshot import index_snapshot, message_sink
+
+    src = str(tmp_path / "descriptors")
+    # Made-up descriptors; the header value stands in for a credential.
+    spark.createDataFrame([("a", "ES", "x", "secret"), ("b", "YARN", "y", "secret")],
+                          "id string, apptype string, _id string, headers string").write.parquet(src)
+    snap = index_snapshot(spark, src, where="apptype = 'ES'")
+    assert snap.columns == ["id", "apptype", "headers"] and snap.count() == 1
+    out = str(tmp_path / "messages")
+    message_sink(snap, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert lines == ['{"id":"a","apptype":"ES"}']
