@@ -171,11 +171,9 @@ def health_readings(spark: SparkSession, folder: str) -> DataFrame:
     """(exchange_id, endpoint_id, fetched_at, status, node_total) from
     ``_cat/health`` where $[0].status is a string."""
     ex = successful_with(spark, folder, "/_cat/health")
-    root = F.expr("try_parse_json(body)")
     ex = ex.select("exchange_id", "endpoint_id", "fetched_at",
                    F.expr("try_variant_get(try_parse_json(body), '$[0].status')").alias("sv"),
                    F.expr("try_variant_get(try_parse_json(body), \"$[0]['node.total']\")").alias("nv"))
-    del root
     st = F.expr("IF(" + _kind("sv") + " = 'string', variant_get(sv, '$', 'string'), NULL)")
     nt = F.expr("IF(" + _kind("nv") + " IN ('string', 'number'), try_cast(variant_get(nv, '$', 'string') AS INT), NULL)")
     out = ex.select("exchange_id", "endpoint_id", "fetched_at", st.alias("status"), nt.alias("node_total"))
@@ -344,11 +342,9 @@ def yarn_running_apps(spark: SparkSession, folder: str) -> DataFrame:
     ex = r.where((F.col("status") == 200) & (F.col("method") == "POST")) \
         .select("exchange_id", "endpoint_id", "fetched_at", F.expr("try_parse_json(body)").alias("v"))
     ex = ex.where(F.col("v").isNotNull())
-    run_v = F.expr("try_variant_get(v, '$.apps.running')")
     run = F.expr(
         "IF(" + _kind("try_variant_get(v, '$.apps.running')") + " IN ('number', 'string'), "
         "try_cast(variant_get(try_variant_get(v, '$.apps.running'), '$', 'string') AS INT), NULL)")
-    del run_v
     apps = F.expr("try_cast(try_variant_get(v, '$.apps.app') AS array<variant>)")
     ids = F.expr(
         "array_sort(array_distinct(filter(transform(try_cast(try_variant_get(v, '$.apps.app') AS array<variant>), "
