@@ -5,14 +5,19 @@ Each takes (spark, folder) and returns one row per document, vector, piece or co
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwright.llm import embeddings, language, quality, simhash, toxicity
+from pollwright.llm import divergence, embeddings, language, mixture, packing, quality, simhash, surrogates, tokens, toxicity
 from pollwright.llm.common import fold
 from pollwright.session import configure
 from pollwright.sources.tables import table
 
+# Decides the surrogates of these jobs; a release that must not be linked to others needs its own.
+SURROGATE_KEY = b"pollwright corpus"
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
@@ -51,3 +56,29 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings with equal labels, linked from a cosine of 0.93."""
     return embeddings.near_vectors(table(configure(spark), folder, "embeddings"), threshold=0.93)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 150% of all documents takes from each, with sources weighing 3, 1, 2 in turn."""
+    return mixture.mix_sources(table(configure(spark), folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents' tokens in as few sequences of 2048 as possible.
+
+    The tokenizer file lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    docs = table(configure(spark), folder, "documents")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(tokens.token_pieces(docs, file).drop("token_ids"), 2048)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the quality verdict of every document, held against its language."""
+    return divergence.apply_rules(table(configure(spark), folder, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    docs = table(configure(spark), folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
