@@ -6,6 +6,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +37,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         parts = json.loads(definition)
         split, model = parts.get("pre_tokenizer") or {}, parts["model"]
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
@@ -50,12 +51,22 @@ class Encoder:
                 self.fast = tiktoken.Encoding("file", pat_str=WORDS, special_tokens={}, mergeable_ranks={
                     bytes(letters[c] for c in word): i for word, i in model["vocab"].items() if word not in self.special})
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
     def encode(self, text: str) -> bytes:
         if self.fast and not any(s in text for s in self.special):
             return _packed(self.fast.encode_ordinary(text))
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """One encoder per worker process, kept for its later tasks."""
+    return Encoder(definition)
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -74,7 +85,7 @@ def token_pieces(
     last = end.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(definition)
+        encoder = encoder_of(definition)
         for batch in batches:
             rows, size = [], 0
             for at, body in zip(batch["key"].astype(object), batch["text"]):
