@@ -22,6 +22,7 @@ LEAST_CERTAINTY = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that is recognised with some certainty."""
+    configure(spark)
     model = language.train_language_model(docs)
     found = docs.withColumn("_language", language.language_of("text", model))
     return found.where((F.col("_language.lang_pred") != language.UNKNOWN) & (
@@ -30,23 +31,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    configure(spark)
     return simhash.keep_one_of_each(docs, shingle=3, most=2)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by surrogates."""
+    configure(spark)
     return surrogates.replace_personal_data(docs, SURROGATE_KEY).drop("n_replaced").withColumn(
         "n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
+    configure(spark)
     taken = mixture.mix_sources(docs).where("times > 0").select("doc_id", "times")
     return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.expr("sequence(1, times)"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048."""
+    configure(spark)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(tokens.token_pieces(docs, file), 2048)
 

@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job applies to the session it is given:
 # - timestamps are read, bucketed and printed in UTC;
+# - Python functions get few rows at a time, since texts and bodies can be long;
 # - a JSON object that repeats a member name parses, keeping the last value.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
