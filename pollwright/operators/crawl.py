@@ -9,15 +9,15 @@ combination.  A placeholder the parent does not supply fails the pair
 The crawl runs level by level: each level joins only the newest level's
 successful exchanges to the children waiting on them, so finished rows are
 never reshuffled, and it stops when a level makes no request.  Each level is
-materialised (persisted, and checkpointed every few levels) because it
-feeds the next one and the final union.
+written to the checkpoint folder because it feeds the next one and the final
+union.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwright.functions.specs import compiled_spec_array
@@ -73,7 +73,9 @@ def bind(pairs: DataFrame, values: str = "values", url: str = "url") -> DataFram
     percent-encoded), ``ok`` and ``error``; one row per combination, a single
     failed row for an unbound pair.
     """
-    names = F.array_distinct(F.regexp_extract_all(F.col(url), F.lit(PLACEHOLDER), 1))
+    # A NULL url has no placeholders, so it gives one combination.
+    toks = F.coalesce(F.regexp_extract_all(F.col(url), F.lit(PLACEHOLDER), 1), F.array().cast("array<string>"))
+    names = F.array_distinct(toks)
     d = pairs.withColumn("__names", names)
     unbound = F.exists("__names", lambda n: F.coalesce(F.element_at(F.col(values), n), F.lit(None)).isNull())
     d = d.withColumn("__unbound", F.when(F.col(values).isNull(), F.size("__names") > 0).otherwise(unbound))
@@ -85,7 +87,6 @@ def bind(pairs: DataFrame, values: str = "values", url: str = "url") -> DataFram
     d = d.withColumn("__combos", F.when(F.col("__unbound"), F.array(F.lit(None).cast("map<string,string>")))
                      .otherwise(combos))
     d = d.withColumn("bindings", F.explode("__combos"))
-    toks = F.regexp_extract_all(F.col(url), F.lit(PLACEHOLDER), 1)
     pieces = F.split(F.col(url), PLACEHOLDER_SPLIT, -1)
     rendered = F.aggregate(
         F.sequence(F.lit(0), F.size(toks) - 1), pieces[0],
@@ -108,35 +109,57 @@ def parent_values(descriptors: DataFrame, exchanges: DataFrame) -> DataFrame:
     return e.select("exchange_id", binding_values(e).alias("values"))
 
 
+CURSOR = r"\{syncValue::[A-Z]+::[0-9_]+::[^}]*\}"
+
+
 def archive_transport(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Answer (id, url) requests from recorded exchanges of the same
-    descriptor.  A cursor token left in the URL matches any value; every
-    matching exchange answers (a URL polled on many ticks has many)."""
+    """Answer requests (id, url, after) from recorded exchanges of the same descriptor.
+
+    A request with a time ``after`` gets the first exchange of its URL fetched at or after
+    it.  A request without one stands for every recorded poll of its URL, so it gets each of
+    them.  A cursor token left in the URL matches any value of that query parameter.
+    """
     a = archive.select(F.col("endpoint_id").alias("__ep"), F.col("url").alias("__u"), "exchange_id",
-                       "status", "body", "fetched_at")
+                       "status", "fetched_at").dropDuplicates(["exchange_id"])
+    bodies = archive.select(F.col("exchange_id").alias("__x"), "body")
 
     def send(requests: DataFrame) -> DataFrame:
-        tok = r"\{syncValue::[A-Z]+::[0-9_]+::[^}]*\}"
-        r = requests.withColumn("__tok", F.regexp_extract("url", tok, 0))
-        pos = F.instr(F.col("url"), F.col("__tok"))
-        r = r.withColumns({
-            "__pre": F.when(F.col("__tok") == "", F.col("url")).otherwise(F.substring("url", F.lit(1), pos - 1)),
-            "__post": F.when(F.col("__tok") == "", F.lit("")).otherwise(
-                F.expr("substring(url, instr(url, __tok) + length(__tok))")),
-        })
-        exact = (F.col("__tok") == "") & (F.col("__u") == F.col("url"))
-        wild = (F.col("__tok") != "") & F.col("__u").startswith(F.col("__pre")) \
-            & F.col("__u").endswith(F.col("__post")) \
-            & (F.length("__u") > F.length("__pre") + F.length("__post"))
-        j = r.join(a, (F.col("id") == F.col("__ep")) & (exact | wild), "left")
-        return j.drop("__ep", "__u", "__tok", "__pre", "__post")
+        columns = requests.columns
+        r = requests.withColumn("__key", F.regexp_replace("url", CURSOR, "*"))
+        # Archived URLs of a descriptor with a cursor lose that parameter's value as well.
+        marks = requests.select("id", F.regexp_extract("url", r"([?&][^?&=]*=)" + CURSOR, 1).alias("__mark")) \
+            .where(F.length("__mark") > 0).distinct()
+        at = F.instr(F.col("__u"), F.col("__mark")) + F.length("__mark")
+        rest = F.regexp_replace(F.substring(F.col("__u"), at, F.length("__u")), "^[^&#]*", "*")
+        known = a.join(marks, F.col("__ep") == F.col("id"), "left").withColumn(
+            "__key", F.when(F.instr(F.col("__u"), F.col("__mark")) > 0,
+                            F.concat(F.substring(F.col("__u"), F.lit(1), at - 1), rest)).otherwise(F.col("__u"))) \
+            .select(F.col("__ep"), F.col("__key").alias("__k"), F.struct(
+                "exchange_id", "status", "fetched_at").alias("__answer"))
+        every = r.where("after IS NULL").join(
+            known, (F.col("id") == F.col("__ep")) & (F.col("__key") == F.col("__k")), "left").select(*columns, "__answer")
+        # Newest first, so that the last exchange seen before a request is the first one after it.
+        timed = r.where("after IS NOT NULL").select(
+            F.col("id").alias("__ep"), F.col("__key").alias("__k"), F.col("after").alias("__t"),
+            F.struct(*columns).alias("__r"), F.lit(None).cast(known.schema["__answer"].dataType).alias("__answer"))
+        events = timed.unionByName(known.join(
+            timed.select("__ep", "__k").distinct(), ["__ep", "__k"], "left_semi").withColumns({
+                "__t": F.col("__answer.fetched_at"), "__r": F.lit(None).cast(timed.schema["__r"].dataType)}))
+        w = Window.partitionBy("__ep", "__k").orderBy(
+            F.col("__t").desc(), F.col("__r").isNotNull(), F.col("__answer.exchange_id").desc()).rowsBetween(
+            Window.unboundedPreceding, 0)
+        first = events.withColumn("__answer", F.last("__answer", ignorenulls=True).over(w)).where(
+            F.col("__r").isNotNull()).select("__r.*", "__answer")
+        answered = every.unionByName(first).select(*columns, "__answer.*")
+        wanted = bodies.join(answered.select(F.col("exchange_id").alias("__x")).distinct(), "__x", "left_semi") \
+            .dropDuplicates(["__x"])
+        return answered.join(wanted, F.col("exchange_id") == F.col("__x"), "left").drop("__x")
 
     return send
 
 
 def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame],
-          max_levels: int | None = None, roots: DataFrame | None = None,
-          checkpoint_every: int = 3) -> DataFrame:
+          max_levels: int | None = None, roots: DataFrame | None = None) -> DataFrame:
     """Crawl every family from its roots; one row per request and answer.
 
     Columns: level, id, parent_exchange_id, url, bindings, ok, error,
@@ -149,36 +172,35 @@ def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame],
     req0 = root_rows.select(
         F.lit(0).alias("level"), "id", F.lit(None).cast("bigint").alias("parent_exchange_id"), "url",
         F.lit(None).cast("map<string,string>").alias("bindings"), F.lit(True).alias("ok"),
-        F.lit(None).cast("string").alias("error"))
+        F.lit(None).cast("string").alias("error"), F.lit(None).cast("timestamp").alias("after"))
     kids = children_of(d)
     out_parts = []
     level_req = req0
     level = 0
     while True:
-        answered = send(level_req.where("ok")).select(*level_req.columns, "exchange_id", "status", "body")
+        answered = send(level_req.where("ok")).select(*level_req.columns, "exchange_id", "status", "fetched_at", "body")
         failed = level_req.where(~F.col("ok")).select(
             *level_req.columns, F.lit(None).cast("bigint").alias("exchange_id"),
-            F.lit(None).cast("int").alias("status"), F.lit(None).cast("string").alias("body"))
-        rows = answered.unionByName(failed)
-        if (level + 1) % checkpoint_every == 0:
-            checkpoint_dir(spark)
-            rows = rows.checkpoint()
-        else:
-            rows = rows.persist()
-        out_parts.append(rows.drop("body"))
+            F.lit(None).cast("int").alias("status"), F.lit(None).cast("timestamp").alias("fetched_at"),
+            F.lit(None).cast("string").alias("body"))
+        checkpoint_dir(spark)
+        rows = answered.unionByName(failed).checkpoint()
+        out_parts.append(rows.drop("body", "after", "fetched_at"))
         if max_levels is not None and level >= max_levels:
             break
         ok_ex = rows.where(F.col("status") == 200).select(
-            F.col("id").alias("endpoint_id"), "exchange_id", "body").dropDuplicates(["endpoint_id", "exchange_id"])
+            F.col("id").alias("endpoint_id"), "exchange_id", "fetched_at", "body").dropDuplicates(
+            ["endpoint_id", "exchange_id"])
         pairs = join_children(kids, ok_ex.select("endpoint_id", "exchange_id")).where(~F.col("waiting"))
-        if pairs.isEmpty():
-            break
-        vals = parent_values(d, ok_ex)
+        vals = parent_values(d, ok_ex).join(
+            ok_ex.select("exchange_id", F.col("fetched_at").alias("after")), "exchange_id")
         pairs = pairs.join(vals, pairs.parent_exchange_id == vals.exchange_id, "left").drop("exchange_id")
         bound = bind(pairs)
         level += 1
         level_req = bound.select(F.lit(level).alias("level"), F.col("child_id").alias("id"),
-                                 "parent_exchange_id", "url", "bindings", "ok", "error")
+                                 "parent_exchange_id", "url", "bindings", "ok", "error", "after").checkpoint()
+        if level_req.isEmpty():
+            break
     out = out_parts[0]
     for p in out_parts[1:]:
         out = out.unionByName(p)

@@ -111,7 +111,7 @@ def status_rollup(spark: SparkSession, folder: str) -> DataFrame:
     d = endpoints(spark, folder).select(F.col("id"), "apptype")
     j = r.join(d, r.endpoint_id == d.id, "left")
     g = j.rollup("apptype", "status").agg(
-        F.count("*").alias("exchanges"), F.grouping_id().alias("gid"))
+        F.count("*").alias("exchanges"), (F.grouping("apptype") + F.grouping("status")).alias("gid"))
     return g.select("apptype", "status", F.col("gid").cast("int").alias("level"), "exchanges")
 
 
@@ -179,7 +179,7 @@ FROM {EXCHANGES_ONCE} GROUP BY 1, 2
 """
 
 STATUS_ROLLUP_SQL = f"""
-SELECT e.apptype, r.status, CAST(grouping(e.apptype, r.status) AS INTEGER) AS level, count(*) AS exchanges
+SELECT e.apptype, r.status, CAST(grouping(e.apptype) + grouping(r.status) AS INTEGER) AS level, count(*) AS exchanges
 FROM {EXCHANGES_ONCE} r LEFT JOIN endpoints e ON r.endpoint_id = e.id
 GROUP BY ROLLUP (e.apptype, r.status)
 """

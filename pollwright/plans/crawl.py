@@ -119,16 +119,20 @@ def nested_crawl_tick(spark: SparkSession, folder: str, now_ms: int = TICK_MS,
     records = rec.explode_records(e, ["exchange_id", "fetched_at"])
     out_dir = out_dir or scratch_path(spark, "crawl-tick")
     records.write.mode("errorifexists").partitionBy("pday").parquet(os.path.join(out_dir, "records"))
-    held = held_back(base, rows)
+    held = held_back(base, rows, tick_d)
     commit = inc.commit_state(state, tick_d.join(held, "id", "left_anti").select("id", "sync_value"), now_ms)
     commit.write.mode("errorifexists").parquet(os.path.join(out_dir, "state"))
     return spark.read.schema(records.schema).parquet(os.path.join(out_dir, "records"))
 
 
-def held_back(descriptors: DataFrame, rows: DataFrame) -> DataFrame:
+def held_back(descriptors: DataFrame, rows: DataFrame, ran: DataFrame) -> DataFrame:
     """Ids whose cursor must not move: a request of their own or of a
-    descendant failed (non-200, unanswered or unbound)."""
+    descendant failed (non-200, unanswered or unbound), or their parent had no
+    successful exchange in this crawl, so that they were never fetched.  A
+    parent that answered with an empty list has been fetched."""
     bad = rows.where(~F.col("ok") | F.col("status").isNull() | (F.col("status") != 200)).select("id").distinct()
     anc = walk(descriptors.select("id", "metaref")).ancestors
     up = bad.join(anc, "id").select(F.col("ancestor").alias("id"))
-    return bad.unionByName(up).distinct()
+    fetched = rows.where(F.col("status") == 200).select(F.col("id").alias("metaref")).distinct()
+    waiting = ran.where(~is_root()).join(fetched, "metaref", "left_anti").select("id")
+    return bad.unionByName(up).unionByName(waiting).distinct()

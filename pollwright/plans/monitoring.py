@@ -261,7 +261,7 @@ def _text_expr(el: str, key: str) -> str:
 def shard_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per allocation poll: spread of shards and disk use over assigned
     nodes, and shards left unassigned."""
-    a = allocation_rows(spark, folder)
+    a = allocation_rows(spark, folder).dropDuplicates(["exchange_id", "pos"])
     g = a.groupBy("exchange_id").agg(
         F.first("endpoint_id").alias("endpoint_id"), F.first("fetched_at").alias("at"),
         F.countDistinct(F.when(F.col("ip").isNotNull(), F.col("pos"))).cast("int").alias("nodes"),
@@ -276,11 +276,11 @@ def shard_balance(spark: SparkSession, folder: str) -> DataFrame:
 def node_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Nodes that join or leave a node list between successive polls."""
     ex = successful_with(spark, folder, "/_cat/nodes")
-    sets = node_rows(ex, {}, keep=["exchange_id", "endpoint_id", "fetched_at"])
-    sets = sets.groupBy("exchange_id").agg(
-        F.first("endpoint_id").alias("endpoint_id"), F.first("fetched_at").alias("fetched_at"),
-        F.array_sort(F.collect_set("ip")).alias("ips"),
-    )
+    # An empty list is a poll that found no node; a body that is no list is not a poll.
+    ips = F.expr("transform(from_json(body, 'array<variant>'), e -> "
+                 "IF(schema_of_variant(variant_get(e, '$.ip')) = 'STRING', variant_get(e, '$.ip', 'string'), NULL))")
+    sets = ex.select("exchange_id", "endpoint_id", "fetched_at", F.array_sort(F.array_distinct(
+        F.filter(ips, lambda ip: ip.isNotNull()))).alias("ips")).where("ips IS NOT NULL").dropDuplicates(["exchange_id"])
     w = Window.partitionBy("endpoint_id").orderBy(*ORDER)
     sets = sets.withColumn("prev", F.lag("ips").over(w)).where(F.col("prev").isNotNull())
     joined = sets.select("endpoint_id", "exchange_id", F.col("fetched_at").alias("at"),
@@ -304,8 +304,10 @@ def disk_full_forecast(spark: SparkSession, folder: str) -> DataFrame:
     )
     g = g.where((F.col("n") >= 3) & (F.col("times") >= 2))
     hours = (F.lit(100.0) - F.col("intercept")) / F.col("slope_per_hour")
-    full = F.when(F.col("slope_per_hour") > 0,
-                  F.timestamp_micros((origin + hours * F.lit(3.6e9)).cast("bigint")))
+    # A nearly flat trend ends beyond the years 1 to 9999 that timestamps are read in; it has no date.
+    micros = origin + hours * F.lit(3.6e9)
+    dated = (F.col("slope_per_hour") > 0) & micros.between(-62135596800e6, 253402300799e6)
+    full = F.when(dated, F.timestamp_micros(F.when(dated, micros).try_cast("bigint")))
     return g.select("endpoint_id", "ip", "n", "slope_per_hour", "intercept", "last_pct", full.alias("full_at"))
 
 

@@ -1,5 +1,6 @@
 """Spec splitting, URL binding, the dependency walk and the crawl loop."""
 
+import datetime
 from pyspark.sql import functions as F
 
 from pollwright.functions.specs import explode_specs
@@ -91,6 +92,49 @@ def test_crawl_levels_against_recorded_answers(spark):
     ]
 
 
+def _family(spark, fetches):
+    """A made-up parent with one child per region id, and an archive of (id, url, status, body, minute)."""
+    d = spark.createDataFrame([
+        ("regions", "-", None, "http://api.invalid/regions", "key_region:$..['id']"),
+        ("sales", "regions", None, "http://api.invalid/:key_region/sales?day={syncValue::DATE::86400000::yyyyMMdd}", None),
+    ], "id string, metaref string, metastat string, url string, metrics string")
+    archive = spark.createDataFrame(
+        [(i, *x[:4], datetime.datetime(2026, 3, 1, 0, x[4])) for i, x in enumerate(fetches)],
+        "exchange_id bigint, endpoint_id string, url string, status int, body string, fetched_at timestamp")
+    return d, archive
+
+
+def test_child_requests_get_the_first_answer_after_their_parent(spark):
+    url = "http://api.invalid/1/sales?day="
+    polls = [("regions", "http://api.invalid/regions", 200, '[{"id":"1"}]', m) for m in (0, 10, 20)]
+    sales = [("sales", url + day, 200, "{}", m) for day, m in (("20260301", 1), ("20260302", 11), ("20260303", 12))]
+    d, archive = _family(spark, polls + sales)
+    # Every row stands twice in the archive.
+    rows = cr.crawl(d, cr.archive_transport(archive.union(archive))).collect()
+    got = sorted((r.level, r.parent_exchange_id is None, r.exchange_id if r.exchange_id is not None else -1) for r in rows)
+    # The request after the last poll has no answer yet.
+    assert got == [(0, True, 0), (0, True, 1), (0, True, 2), (1, False, -1), (1, False, 3), (1, False, 4)]
+
+
+def test_only_fetched_descriptors_move_their_cursors(spark):
+    from pollwright.plans.crawl import held_back
+
+    url = "http://api.invalid/regions"
+    for answer, held in (((200, '[{"id":"1"}]'), set()), ((500, "{}"), {"regions", "sales"}), ((200, "[]"), set())):
+        d, archive = _family(spark, [("regions", url, *answer, 0), ("sales", "http://api.invalid/1/sales?day=1", 200, "{}", 1)])
+        rows = cr.crawl(d, cr.archive_transport(archive))
+        assert {r.id for r in held_back(d, rows, d).collect()} == held
+    # The parent was not due, or does not exist: its child waits.
+    rows = cr.crawl(d.where("id = 'sales'"), cr.archive_transport(archive))
+    assert {r.id for r in held_back(d, rows, d.where("id = 'sales'")).collect()} == {"sales"}
+
+
+def test_child_without_url_gives_one_combination(spark):
+    pairs = spark.createDataFrame([("c", None, {"key_a": ["1", "2"]})], "child_id string, url string, values map<string,array<string>>")
+    (row,) = cr.bind(pairs).collect()
+    assert row.ok and row.url is None and row.bindings == {}
+
+
 def test_snapshot_and_messages_round_trip(spark, tmp_path):
     from pollwright.sources.snapshot import index_snapshot, message_sink
 
