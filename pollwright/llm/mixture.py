@@ -14,6 +14,9 @@ from pollwright.llm.common import settle, uniform
 
 # Keys are counted in this many parts per source; only the part where the budget ends is sorted.
 PARTS = 4096
+# Documents larger than this share of what a source's last epoch takes come after all others, since one of
+# them could fill or overshoot it alone.
+LARGE = 0.05
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -74,33 +77,36 @@ def mix_sources(
     draw = -F.log(uniform(F.col(key), seed=seed)) / quality
     sized = settle(docs.select(
         F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), draw.alias("draw")))
-    # exp(-draw) falls from 1 to 0 as keys rise, evenly where weights are 1.
-    sized = sized.withColumn("part", F.floor((1 - F.exp(-F.col("draw"))) * PARTS))
-    parts = settle(sized.groupBy("source", "part").agg(F.sum("size").alias("words"), F.max("size").alias("largest")))
-    targets = source_targets(
-        parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most).withColumn(
+    targets = settle(source_targets(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most).withColumn(
         "epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0))).withColumn(
         "budget", F.greatest(F.col("target") - F.col("epochs") * F.col("source_size"), F.lit(0.0)))
+        .withColumnRenamed("source", "t_source"))
+    same = F.col("source").eqNullSafe(F.col("t_source"))
+    # exp(-draw) falls from 1 to 0 as keys rise, evenly where weights are 1.
+    part = F.floor((1 - F.exp(-F.col("draw"))) * PARTS) + F.when(
+        F.col("size") > LARGE * F.col("budget"), PARTS + 1).otherwise(0)
+    sized = sized.join(targets, same).drop("t_source").withColumn("part", part)
+    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"), F.first("budget").alias("budget"))
     before = F.coalesce(F.sum("words").over(
         Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    same = F.col("source").eqNullSafe(F.col("t_source"))
-    targets = settle(targets.withColumnRenamed("source", "t_source"))
-    ends = parts.withColumn("before", before).join(targets, same).where(
+    ends = settle(parts.withColumn("before", before).where(
         (F.col("before") <= F.col("budget")) & (F.col("before") + F.col("words") > F.col("budget"))).select(
-        F.col("source").alias("e_source"), F.col("part").alias("end"), "before")
-    cut = settle(targets.join(ends, F.col("t_source").eqNullSafe(F.col("e_source")), "left").drop("e_source"))
+        F.col("source").alias("t_source"), F.col("part").alias("end"), "before"))
     # Only documents of the part where the budget ends are put in order.
     running = F.sum("size").over(Window.partitionBy("source").orderBy("draw", "key"))
-    edge = sized.join(cut, same).where("part = end").withColumn("upto", F.col("before") + running)
-    inside = edge.where("upto <= budget").select("key", "source", "size")
-    filled = cut.join(inside.groupBy(F.col("source").alias("i_source")).agg(F.sum("size").alias("in_part")),
-                      F.col("t_source").eqNullSafe(F.col("i_source")), "left").select(
-        "t_source", "end", (F.col("budget") - F.col("before") - F.coalesce("in_part", F.lit(0))).alias("missing"))
-    beyond = sized.join(filled, same).where("part > end AND size < 2 * missing AND size > 0").select(
-        "source", "key", "size", "missing")
-    closest = beyond.groupBy("source").agg(F.min_by("key", F.struct(F.abs(F.col("size") - F.col("missing")), "key")).alias("key"))
+    edge = settle(sized.join(ends, same).where("part = end").withColumn("upto", F.col("before") + running))
+    inside = edge.where("upto <= budget")
+    missing = ends.join(inside.groupBy("source").agg(F.max("upto").alias("filled")), same, "left").select(
+        "t_source", "end", F.coalesce("filled", "before").alias("filled"))
+    left_out = sized.join(missing, same).where("part > end").select("source", "key", "size", "budget", "filled").union(
+        edge.where("upto > budget").drop("t_source", "end").join(missing, same).select(
+            "source", "key", "size", "budget", "filled"))
+    short = F.col("budget") - F.col("filled")
+    closest = left_out.where((F.col("size") > 0) & (F.col("size") < 2 * short)).groupBy("source").agg(
+        F.min_by("key", F.struct(F.abs(F.col("size") - short), "key")).alias("key"))
     extra = settle(inside.select("key").union(closest.select("key"))).select(F.col("key").alias("x_key"))
-    taken = sized.join(cut, same).join(extra, F.col("key") == F.col("x_key"), "left")
+    taken = sized.join(ends, same, "left").join(extra, F.col("key") == F.col("x_key"), "left")
     times = F.col("epochs") + (F.coalesce(F.col("part") < F.col("end"), F.col("budget") > 0) & (F.col("size") > 0)
                                | F.col("x_key").isNotNull()).cast("long")
     times = F.when(F.col("size") == 0, F.greatest(F.col("epochs"), F.lit(1))).otherwise(times)
