@@ -63,13 +63,27 @@ def kind_of_variant(v: str) -> str:
     )
 
 
+def kind_of_member(v: str, text: str) -> str:
+    """SQL: kind name of a variant whose text is known.
+
+    The type of a scalar is cheap to name, that of a container takes a walk through all of it;
+    where the text looks like a container, one shallow cast tells it from a string.
+    """
+    return (
+        f"CASE left({text}, 1) "
+        f"WHEN '{{' THEN IF(try_variant_get({v}, '$', 'map<string,variant>') IS NULL, 'string', 'object') "
+        f"WHEN '[' THEN IF(try_variant_get({v}, '$', 'array<variant>') IS NULL, 'string', 'array') "
+        f"ELSE {kind_of_variant(v)} END"
+    )
+
+
 def _object_children(x: str) -> str:
     """SQL: children of object node ``x`` in body order, repeats merged."""
     ms = f"from_json({x}.v, 'map<string,string>')"
     mv = f"from_json({x}.v, 'map<string,variant>')"
     node = (
         f"named_struct('o', concat({x}.o, array(oe2.i)), 'p', {x}.o, 'key', oe2.key, "
-        f"'idx', oe2.i, 'k', {kind_of_variant('oe2.var')}, 'v', oe2.val)"
+        f"'idx', oe2.i, 'k', {kind_of_member('oe2.var', 'oe2.val')}, 'v', oe2.val)"
     )
     # oc.ks / oc.vs / oc.ws: keys, texts and variants in body order.
     entries = (
@@ -80,18 +94,14 @@ def _object_children(x: str) -> str:
     dedup = (
         "IF(size(array_distinct(oc.ks)) = size(oc.ks), oents, "
         "transform(filter(oents, oe -> NOT exists(slice(oc.ks, 1, oe.i), okk -> okk = oe.key)), "
-        "oe1 -> element_at(filter(oents, oz -> oz.key = oe1.key), -1)))"
-    )
-    renum = (
-        "transform(odd, (oe3, oj) -> named_struct('key', oe3.key, 'val', oe3.val, "
-        "'var', oe3.var, 'i', oj))"
+        "(oe1, oj) -> element_at(transform(filter(oents, oz -> oz.key = oe1.key), "
+        "oe3 -> named_struct('key', oe3.key, 'val', oe3.val, 'var', oe3.var, 'i', oj)), -1)))"
     )
     return (
         f"element_at(transform(array(named_struct('m', {ms}, 'w', {mv})), om0 -> "
         "element_at(transform(array(named_struct('ks', map_keys(om0.m), 'vs', map_values(om0.m), "
         "'ws', map_values(om0.w))), oc -> "
-        f"element_at(transform(array({entries}), oents -> "
-        f"element_at(transform(array({dedup}), odd -> transform({renum}, oe2 -> {node})), 1)), 1)), 1)), 1)"
+        f"element_at(transform(array({entries}), oents -> transform({dedup}, oe2 -> {node})), 1)), 1)), 1)"
     )
 
 
@@ -102,7 +112,7 @@ def _array_children(x: str) -> str:
     return (
         f"element_at(transform(array(named_struct('vs', {a_s}, 'ws', {a_v})), ac -> "
         f"transform(ac.vs, (asv, ai) -> named_struct('o', concat({x}.o, array(ai)), 'p', {x}.o, "
-        f"'key', CAST(NULL AS STRING), 'idx', ai, 'k', {kind_of_variant('ac.ws[ai]')}, 'v', asv))), 1)"
+        f"'key', CAST(NULL AS STRING), 'idx', ai, 'k', {kind_of_member('ac.ws[ai]', 'asv')}, 'v', asv))), 1)"
     )
 
 
@@ -117,10 +127,12 @@ def children(x: str) -> str:
 
 def root_node(body: str) -> str:
     """SQL: root node of a body, NULL when the body is not JSON."""
+    first = rf"left(ltrim(' \\n\\r\\t', {body}), 1)"
+    kind = f"CASE {first} WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE {kind_of_variant('rv')} END"
     return (
         f"element_at(transform(array(try_parse_json({body})), rv -> IF(rv IS NULL, NULL, "
         f"named_struct('o', CAST(array() AS array<int>), 'p', CAST(NULL AS array<int>), "
-        f"'key', CAST(NULL AS STRING), 'idx', CAST(NULL AS INT), 'k', {kind_of_variant('rv')}, "
+        f"'key', CAST(NULL AS STRING), 'idx', CAST(NULL AS INT), 'k', {kind}, "
         f"'v', IF(is_variant_null(rv), NULL, {body})))), 1)"
     )
 
@@ -168,7 +180,8 @@ def json_text(x: str) -> str:
 
 def matches_json(s: str) -> str:
     """SQL: compact JSON array text of a list of nodes."""
-    return f"concat('[', array_join(transform({s}, mx -> {json_text('mx')}), ','), ']')"
+    mixed = f"concat('[', array_join(transform({s}, mx -> {json_text('mx')}), ','), ']')"
+    return f"IF(forall({s}, ms -> ms.k = 'string'), to_json(transform({s}, ms -> ms.v)), {mixed})"
 
 
 # ---------------------------------------------------------------- path parsing

@@ -102,8 +102,12 @@ def bind(pairs: DataFrame, values: str = "values", url: str = "url") -> DataFram
 
 
 def parent_values(descriptors: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """(exchange_id, values) for exchanges (exchange_id, endpoint_id, body)."""
-    d = descriptors.select(F.col("id").alias("__did"), compiled_spec_array(descriptors).alias("specs"))
+    """(exchange_id, values) for exchanges (exchange_id, endpoint_id, body).
+
+    Only ``key_`` specs are evaluated, since no others can be bound.
+    """
+    keys = F.filter(compiled_spec_array(descriptors), lambda spec: spec["name"].startswith("key_"))
+    d = descriptors.select(F.col("id").alias("__did"), keys.alias("specs"))
     j = exchanges.join(d, exchanges.endpoint_id == d.__did, "inner")
     e = evaluate_specs(j)
     return e.select("exchange_id", binding_values(e).alias("values"))
@@ -188,7 +192,9 @@ def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame],
         out_parts.append(rows.drop("body", "after", "fetched_at"))
         if max_levels is not None and level >= max_levels:
             break
-        ok_ex = rows.where(F.col("status") == 200).select(
+        # Only the answers that some child waits for are read further.
+        ok_ex = rows.where(F.col("status") == 200).join(
+            kids.select(F.col("parent_id").alias("id")).distinct(), "id", "left_semi").select(
             F.col("id").alias("endpoint_id"), "exchange_id", "fetched_at", "body").dropDuplicates(
             ["endpoint_id", "exchange_id"])
         pairs = join_children(kids, ok_ex.select("endpoint_id", "exchange_id")).where(~F.col("waiting"))

@@ -9,7 +9,9 @@ projection: no shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions import jsonpath as jp
@@ -84,15 +86,18 @@ def successful_exchanges(responses: DataFrame, *columns: str) -> DataFrame:
 
 def exchanges_with_specs(endpoints: DataFrame, responses: DataFrame,
                          descriptor_cols: tuple[str, ...] = (),
-                         exchange_cols: tuple[str, ...] = ("url",)) -> DataFrame:
-    """Successful exchanges joined to their descriptor's compiled specs.
+                         exchange_cols: tuple[str, ...] = ("url",),
+                         keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Successful exchanges joined to their descriptor's compiled specs, or
+    to those for which ``keep`` holds.
 
     The join is on endpoint_id = id.  Spark chooses broadcast or sort-merge
     from the measured size of the descriptor side (adaptive execution), and
     its skew handling splits a hot endpoint on the response side.
     """
+    specs = compiled_spec_array(endpoints)
     d = endpoints.select(
-        F.col("id"), compiled_spec_array(endpoints).alias("specs"), *descriptor_cols
+        F.col("id"), (F.filter(specs, keep) if keep else specs).alias("specs"), *descriptor_cols
     )
     ex = successful_exchanges(responses, "endpoint_id", "body", *exchange_cols)
     return ex.join(d, ex.endpoint_id == d.id, "inner").drop("endpoint_id")
