@@ -159,6 +159,14 @@ def test_surrogates():
     assert family[2] == family[3] and family[1] in surrogates.GIVEN_NAMES["latin_female"]
 
 
+@pytest.mark.parametrize("text, gone", [  # made-up people
+    ("(Anna Smith)", "Anna Smith"), ("Anna's", "Anna"), ('"Dr. Jones said', "Jones"), ("[Peter]", "Peter"), ("Anna-Maria", "Anna Maria"),
+])
+def test_names_that_touch_marks_are_replaced(text, gone):
+    new, n = surrogates.replace_entities(text, b"k", {})
+    assert n == len(gone.split()) and not any(name in new for name in gone.split())
+
+
 def test_surrogates_stay_distinct(spark, monkeypatch):
     # With only ten possible surrogates a first draw collides; made-up addresses.
     monkeypatch.setattr(surrogates, "_alike", lambda text, draws: text)
