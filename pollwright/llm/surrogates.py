@@ -43,12 +43,15 @@ _AT = re.compile(r"@[\w-]+(?:\.[\w-]*\w)+")
 _LOCAL = re.compile(r"[\w.+%-]+$")
 _SECRET = re.compile(r"[=:] ?[\"']([A-Za-z0-9+/_-]{16,})[\"']")
 _DIGITS = re.compile(r"[+(]?[0-9][0-9 ().+-]{5,}[0-9]")
-_NUMBERS = re.compile(
-    r"(?<![\w.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\.?\d)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-    r"|(?<![\w.])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d))"
-    r"|(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\d)"
-    r"|(?<![\w.-])(?P<id>\d{3}-\d{2}-\d{4})(?![\d-])")
+_IP = re.compile(r"(?<![\w.+])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)")
+_ID = re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\d-])")
+_LOCAL_PHONE = re.compile(r"(?<![\w.])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)")
+_PHONE = re.compile(r"\+\d(?:[ ().-]{0,2}\d){5,}")
+_CARD = re.compile(r"(?<![\w.+])[3-6](?:[ -]?\d){12,18}")
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
+# Digits after the country code, for countries where nearly all numbers have the same length.
+PHONE_DIGITS = {"1": 10, "7": 10, "27": 9, "30": 10, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8,
+                "48": 9, "52": 10, "61": 9, "90": 10, "91": 10, "351": 9, "380": 9, "420": 9}
 
 
 def _luhn(digits: str) -> int:
@@ -62,6 +65,80 @@ def _is_card(text: str) -> bool:
     return digits[0] in "3456" and _luhn(digits[:-1]) == int(digits[-1])
 
 
+def _group_ends(text: str, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """Each place before ``end`` where a group of digits ends, with all digits from ``start`` to there."""
+    digits = ""
+    for m in re.finditer(r"\d+", text[start:end]):
+        digits += m[0]
+        if not text[start + m.end():start + m.end() + 1].isdecimal():
+            yield start + m.end(), digits
+
+
+def _ips(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return (m.span() for m in _IP.finditer(text, start, end) if all(int(x) < 256 for x in m[0].split(".")))
+
+
+def _phones(text: str, start: int, end: int, known: bool) -> Iterator[tuple[int, int]]:
+    """Numbers with a country code: of their country's length if ``known``, or of up to 15 digits."""
+    while m := _PHONE.search(text, start, end):
+        start = m.start() + 1
+        stops = [(at, digits) for at, digits in _group_ends(text, start, m.end()) if 6 <= len(digits) <= 16]
+        trunk = "(0)" in m[0][:8]
+        if known:
+            code = _COUNTRY.match(text, start)[0]
+            stops = [x for x in stops if len(x[1]) == len(code) + PHONE_DIGITS.get(code, 99) + trunk]
+        else:
+            stops = [x for x in stops if len(x[1]) <= 15 + trunk]
+        if stops:
+            yield start - 1, stops[-1][0]
+            start = stops[-1][0]
+
+
+def _cards(text: str, start: int, end: int, usual: bool) -> Iterator[tuple[int, int]]:
+    """Numbers with a right check digit: of their issuer's ``usual`` length, or of any from 13 to 19 digits.
+
+    Unusual lengths need groups of four digits or more before the last, as rows of small numbers
+    would often pass for one of them.
+    """
+    while m := _CARD.search(text, start, end):
+        start = m.start() + 1
+        stops = []
+        for at, digits in _group_ends(text, m.start(), m.end()):
+            length = 15 if digits[:2] in ("34", "37") else 14 if digits[:2] in ("30", "36", "38", "39") else 16
+            if len(digits) >= 13 and _is_card(digits) and (
+                    len(digits) == length if usual else not re.search(r"(?<!\d)\d{1,3}[ -]", text[m.start():at])):
+                stops.append(at)
+        if stops:
+            yield m.start(), stops[-1]
+            start = stops[-1]
+
+
+# Formats from the surest to the loosest; each is searched only in what those before it leave.
+_FORMATS = [
+    ("ip", _ips),
+    ("id", lambda *run: (m.span() for m in _ID.finditer(*run))),
+    ("phone", lambda *run: _phones(*run, known=True)),
+    ("phone", lambda *run: (m.span() for m in _LOCAL_PHONE.finditer(*run))),
+    ("card", lambda *run: _cards(*run, usual=True)),
+    ("card", lambda *run: _cards(*run, usual=False)),
+    ("phone", lambda *run: _phones(*run, known=False)),
+]
+
+
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of the entities in one run of digits and the marks between them."""
+    gaps = [(start, end)]
+    for kind, search in _FORMATS:
+        rest = []
+        for at, stop in gaps:
+            for a, b in search(text, at, stop):
+                yield a, b, kind
+                rest.append((at, a))
+                at = b
+            rest.append((at, stop))
+        gaps = [(a, b) for a, b in rest if b - a > 6]
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every entity in the whole text, in order and without overlap.
 
@@ -74,11 +151,8 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
             if local := _LOCAL.search(text, max(0, m.start() - 80), m.start()):
                 found.append((local.start() + len(local[0]) - len(local[0].lstrip(".-%+")), m.end(), "email"))
     found += [(*m.span(1), "secret") for m in _SECRET.finditer(text)]
-    for m in (m for run in _DIGITS.finditer(text) for m in _NUMBERS.finditer(text, *run.span())):
-        kind = m.lastgroup
-        if kind == "ip" and any(int(x) > 255 for x in m[0].split(".")) or kind == "card" and not _is_card(m[0]):
-            continue
-        found.append((*m.span(), kind))
+    for run in _DIGITS.finditer(text):
+        found += _numbers(text, *run.span())
     found += [(*m.span(1), "surname") for m in _TITLED.finditer(text) if m[1] not in _GROUP_OF]
     for m in _NAMED.finditer(text):
         found.append((*m.span(1), "given"))
@@ -154,7 +228,7 @@ def surrogate(kind: str, text: str, key: bytes, attempt: int = 0) -> str:
         return f"{_alike(name.lower(), draws)}@{'.'.join(_alike(x.lower(), draws) for x in labels[:-1])}.example"
     if kind in ("phone", "card", "id"):
         digits = entity.partition(":")[2]
-        lead = len(re.match(r"\+?(\d*)", text)[1]) if kind == "phone" and text[0] == "+" else int(kind == "card")
+        lead = len(_COUNTRY.match(digits)[0]) if kind == "phone" and text[0] == "+" else int(kind == "card")
         new = digits[:lead] + "".join(str(next(draws) % 10) for _ in digits[lead:])
         if kind == "card":
             new = new[:-1] + str(_luhn(new[:-1]))

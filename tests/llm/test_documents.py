@@ -167,6 +167,23 @@ def test_names_that_touch_marks_are_replaced(text, gone):
     assert n == len(gone.split()) and not any(name in new for name in gone.split())
 
 
+@pytest.mark.parametrize("text, kinds", [  # made-up numbers; | stands between an entity and the text around it
+    ("|+1 (826) 555-4081| |190.137.223.204|", "phone ip"),
+    ("|4111 1111 1111 1111| 12/27", "card"),
+    ("12 |4111 1111 1111 1111| |+44 20 7946 0958| 2024", "card phone"),
+    ("|+49 30 1234567| |4111-1111-1111-1111|, |4222222222222| 7", "phone card card"),
+    ("|10.0.0.1| |10.0.0.2| |555-123-4567| |+14375550689| |123-45-6789|", "ip ip phone phone id"),
+    ("|3782 822463 10005| 999 300.1.2.3 4111 1111 1111 1112", "card"),
+])
+def test_numbers_end_where_the_next_begins(text, kinds):
+    parts = text.split("|")
+    plain = "".join(parts)
+    found = surrogates.find_entities(plain)
+    assert [plain[a:b] for a, b, _ in found] == parts[1::2] and [k for *_, k in found] == kinds.split()
+    new, _ = surrogates.replace_entities(plain, b"k", {})
+    assert all(part not in new for part in parts[1::2])
+
+
 def test_surrogates_stay_distinct(spark, monkeypatch):
     # With only ten possible surrogates a first draw collides; made-up addresses.
     monkeypatch.setattr(surrogates, "_alike", lambda text, draws: text)
