@@ -11,24 +11,15 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.llm.common import settle
+from pollwright.llm.names import AMBIGUOUS, COMMON, GIVEN_NAMES, PARTICLES, TITLES
 
-# Given names by script and gender; a name is replaced by another one of its own list.
-GIVEN_NAMES = {
-    "latin_female": ["Anna", "Maria", "Sophie", "Emma", "Laura", "Julia", "Claire", "Carmen", "Elena", "Ingrid",
-                     "Mary", "Susan", "Linda", "Karen", "Emily", "Hannah"],
-    "latin_male": ["John", "James", "Robert", "Michael", "David", "Thomas", "Peter", "Hans", "Pierre", "Carlos",
-                   "Miguel", "Stefan", "William", "Daniel", "Lukas", "Antoine"],
-    "cyrillic_female": ["Анна", "Мария", "Ольга", "Елена", "Наталья", "Ирина", "Татьяна", "Светлана"],
-    "cyrillic_male": ["Иван", "Дмитрий", "Сергей", "Алексей", "Николай", "Михаил", "Андрей", "Владимир"],
-    "greek_female": ["Μαρία", "Ελένη", "Κατερίνα", "Σοφία"],
-    "greek_male": ["Γιώργος", "Νίκος", "Κώστας", "Γιάννης"],
-}
 # Syllables that surnames are made of, by script.
 SYLLABLES = {
     "latin": ["ba", "den", "fer", "gal", "hol", "ker", "lin", "mar", "nor", "pel", "ros", "sel", "tam", "vor", "wen", "zal"],
@@ -36,8 +27,18 @@ SYLLABLES = {
     "greek": ["βα", "γαλ", "δημ", "καρ", "λαμ", "μαν", "νικ", "παπ", "ραλ", "σαρ", "ταμ", "φιλ", "χρι", "ψαλ", "ζερ", "θεο"],
 }
 _GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
-_NAMED = re.compile(r"\b(" + "|".join(_GROUP_OF) + r")(?: ([^\W\d_a-zа-яёα-ω][^\W\d_]{2,}))?\b")
-_TITLED = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? ([^\W\d_a-z][^\W\d_]{2,})\b")
+# Letters that initials are replaced by, by script.
+INITIALS = {"latin": "ABCDEFGHIJKLMNOPRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТФЭЮЯ", "greek": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΦΧ"}
+# Surnames taken after one given name or title; longer runs of capitals are headings.
+MOST_SURNAMES = 3
+_UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper() and c.isalpha())
+_CAPITAL = re.compile(rf"[{_UPPER}](?<![^\W_].)[^\W\d_]*+(?![^\W_])", re.DOTALL)
+_SURNAME = re.compile(rf"(?<![^\W_])(?:[ODL]['’])?[{_UPPER}][^\W\d_]*+(?![^\W_])")
+# Words that a name can begin with.
+_LEADS = TITLES | _GROUP_OF.keys() | {name.upper() for name in _GROUP_OF.keys() - AMBIGUOUS}
+_PART = rf"(?:(?:{PARTICLES})[ \t\xa0]+|al-|el-)*((?:[ODL]['’])?[{_UPPER}][^\W\d_]*+)(?![^\W_])"
+_NEXT = re.compile(rf"(?:[ \t\xa0]+|-){_PART}")
+_NEXT_AFTER_SHORT = re.compile(rf"(?:\.[ \t\xa0]*|[ \t\xa0]+|-){_PART}")
 
 _AT = re.compile(r"@[\w-]+(?:\.[\w-]*\w)+")
 _LOCAL = re.compile(r"[\w.+%-]+$")
@@ -139,6 +140,42 @@ def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
         gaps = [(a, b) for a, b in rest if b - a > 6]
 
 
+def _given(word: str) -> str | None:
+    """The listed given name that ``word`` spells, also in capitals."""
+    if word in _GROUP_OF:
+        return word
+    name = word.capitalize()
+    return name if word.isupper() and name in _GROUP_OF and name not in AMBIGUOUS else None
+
+
+def _names(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of names: those led by a title or given name, and their surnames elsewhere in the text."""
+    if _LEADS.isdisjoint(_CAPITAL.findall(text)):
+        return
+    surnames, done = set(), 0
+    for m in _CAPITAL.finditer(text):
+        word = m[0]
+        if word not in _LEADS or m.start() < done:
+            continue
+        titled = word in TITLES
+        parts, left, end = [], MOST_SURNAMES, m.end()
+        while left and (n := (_NEXT_AFTER_SHORT if word in TITLES or len(word) == 1 else _NEXT).match(text, end)):
+            word, end = n[1], n.end()
+            plain = word.capitalize() if word.isupper() and len(word) > 1 else word
+            if plain in TITLES or plain in COMMON and text[end:end + 1] != ".":
+                break
+            given = len(word) == 1 or _given(word)
+            parts.append((*n.span(1), "given" if given else "surname"))
+            left -= not given
+        if not titled and (parts or m[0] not in AMBIGUOUS):
+            yield *m.span(), "given"
+        yield from parts
+        surnames.update(text[a:b] for a, b, kind in parts if kind == "surname")
+        done = parts[-1][1] if parts else m.end()
+    if surnames:
+        yield from ((*m.span(), "surname") for m in _SURNAME.finditer(text) if m[0] in surnames)
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every entity in the whole text, in order and without overlap.
 
@@ -153,11 +190,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     found += [(*m.span(1), "secret") for m in _SECRET.finditer(text)]
     for run in _DIGITS.finditer(text):
         found += _numbers(text, *run.span())
-    found += [(*m.span(1), "surname") for m in _TITLED.finditer(text) if m[1] not in _GROUP_OF]
-    for m in _NAMED.finditer(text):
-        found.append((*m.span(1), "given"))
-        if m[2]:
-            found.append((*m.span(2), "surname"))
+    found += _names(text)
     found.sort(key=lambda x: (x[0], -x[1]))
     out: list[tuple[int, int, str]] = []
     for span in found:
@@ -203,18 +236,27 @@ def _script(text: str) -> str:
     return "cyrillic" if "Ѐ" <= text[0] <= "ӿ" else "greek" if "Ͱ" <= text[0] <= "Ͽ" else "latin"
 
 
+@lru_cache(maxsize=64)
+def _successors(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """Each name with the next one in a keyed order, so no two become the same."""
+    order = sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def surrogate(kind: str, text: str, key: bytes, attempt: int = 0) -> str:
     """What replaces ``text``: the same for equal entities, in the format of this spelling."""
     entity = entity_of(kind, text)
     draws = _draws(key, entity, attempt)
     if kind == "given":
-        # A keyed order of the list; each name becomes the next one, so no two become the same.
-        names = sorted(GIVEN_NAMES[_GROUP_OF[text]], key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
-        return names[(names.index(text) + 1) % len(names)]
+        if len(text) == 1:
+            return _successors(tuple(INITIALS[_script(text)]), key).get(text, INITIALS[_script(text)][0])
+        name = _given(text)
+        new = _successors(tuple(GIVEN_NAMES[_GROUP_OF[name]]), key)[name]
+        return new if text == name else new.upper()
     if kind == "surname":
         script = _script(text)
         parts = SYLLABLES[script]
-        name = "".join(parts[next(draws) % len(parts)] for _ in range(4))
+        name = "".join(parts[next(draws) % len(parts)] for _ in range(4 + attempt))
         if script == "cyrillic":
             name += "ова" if text[-1] in "ая" else "ов"
         return name.upper() if text.isupper() else name.capitalize()

@@ -167,6 +167,24 @@ def test_names_that_touch_marks_are_replaced(text, gone):
     assert n == len(gone.split()) and not any(name in new for name in gone.split())
 
 
+@pytest.mark.parametrize("text, kept", [  # made-up people
+    ("Jennifer Miller left.", "left."), ("Dr. Jennifer Miller", "Dr."), ("Anna Li", ""), ("John F. Kennedy, John F Kennedy", ""),
+    ("Prof. Zorana Quillfeather-Li spoke", "Prof. spoke"), ("ANNA SMITH", ""), ("Ludwig said Hans van der Berg", "Ludwig said van der"),
+    ("Peter O'Brien came. Then O'Brien left", "came. Then left"), ("Anna Smith came. Then Smith left", "came. Then left"),
+    ("Will you come? Mark The Date. I met Will Smith", "Will you come? Mark The Date. I met"),
+    ("The Old House In May", "The Old House In May"),
+])
+def test_whole_names_are_replaced(text, kept):
+    new, _ = surrogates.replace_entities(text, b"k", {})
+    assert set(re.findall(r"\w+", text)) & set(re.findall(r"\w+", new)) == set(re.findall(r"\w+", kept))
+    assert re.sub(r"\w+", "", new) == re.sub(r"\w+", "", text.replace("O'", ""))
+
+
+def test_given_names_stand_in_one_list():
+    names = [n for group in surrogates.GIVEN_NAMES.values() for n in group]
+    assert len(names) == len(set(names))
+
+
 @pytest.mark.parametrize("text, kinds", [  # made-up numbers; | stands between an entity and the text around it
     ("|+1 (826) 555-4081| |190.137.223.204|", "phone ip"),
     ("|4111 1111 1111 1111| 12/27", "card"),
