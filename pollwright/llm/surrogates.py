@@ -42,7 +42,11 @@ _NEXT_AFTER_SHORT = re.compile(rf"(?:\.[ \t\xa0]*|[ \t\xa0]+|-){_PART}")
 
 _AT = re.compile(r"@[\w-]+(?:\.[\w-]*\w)+")
 _LOCAL = re.compile(r"[\w.+%-]+$")
-_SECRET = re.compile(r"[=:] ?[\"']([A-Za-z0-9+/_-]{16,})[\"']")
+# What follows = or : as a quoted value of any name, and as a value that only some names make a secret.
+_QUOTED = re.compile(r"[=:][ \t]*[\"']([A-Za-z0-9+/_.~-]{16,}={0,2})[\"']")
+_ASSIGNED = re.compile(r"[=:](?=>?[ \t]*(?:(?:Bearer|Basic)[ \t]+)?(?:\"([^\"\s]{6,})\"|'([^'\s]{6,})'|"
+                       r"([^\s\"'`,;&|<>(){}\[\]=:]{6,}={0,2})(?![(\[=:])))")
+_SECRET_NAME = re.compile(r"(key|token|secret|passw(?:or)?d|passwort|passphrase|pwd|authorization)s?[\"'\]]*[ \t]*$", re.I)
 _DIGITS = re.compile(r"[+(]?[0-9][0-9 ().+-]{5,}[0-9]")
 _IP = re.compile(r"(?<![\w.+])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)")
 _ID = re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\d-])")
@@ -176,6 +180,24 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
         yield from ((*m.span(), "surname") for m in _SURNAME.finditer(text) if m[0] in surnames)
 
 
+def _secrets(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of keys, tokens and passwords; a value needs a digit unless it is long and quoted."""
+    for m in _QUOTED.finditer(text):
+        if "." not in m[1] or re.search(r"\d", m[1]) and re.search(r"[^.]{16}", m[1]):
+            yield *m.span(1), "secret"
+    for m in _ASSIGNED.finditer(text):
+        if name := _SECRET_NAME.search(text, max(0, m.start() - 24), m.start()):
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 3:
+                end = start + len(text[start:end].rstrip(".!?"))
+            value = text[start:end]
+            # Short values of a plain "key" are mostly names of columns or entries.
+            least = 12 if name[1].lower() == "key" else 6
+            random = re.search(r"\d", value) or len(value) >= 16 and re.search(r"[a-z][A-Z]+[a-z]", value) and "." not in value
+            if len(value) >= least and random and re.search(r"[^\W\d_]|\d{6}", value):
+                yield start, end, "secret"
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every entity in the whole text, in order and without overlap.
 
@@ -187,7 +209,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
         for m in _AT.finditer(text):
             if local := _LOCAL.search(text, max(0, m.start() - 80), m.start()):
                 found.append((local.start() + len(local[0]) - len(local[0].lstrip(".-%+")), m.end(), "email"))
-    found += [(*m.span(1), "secret") for m in _SECRET.finditer(text)]
+    found += _secrets(text)
     for run in _DIGITS.finditer(text):
         found += _numbers(text, *run.span())
     found += _names(text)

@@ -202,6 +202,20 @@ def test_numbers_end_where_the_next_begins(text, kinds):
     assert all(part not in new for part in parts[1::2])
 
 
+@pytest.mark.parametrize("text", [  # made-up secrets between bars
+    "API_KEY=|sk-9f8e7d6c5b4a39281706|", "token: |4fK29dLq81ZxPw03|\nuser: anna", "api_token = '|dGhpcyBpcyBhIHRlc3Q0Mg==|'",
+    "Authorization: Bearer |eyJhbGciOiJub25l.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJl|.", "DB_PASSWORD=|hunter2!x|",
+    "https://x.test/?access_token=|a1b2c3d4e5f6a7b8|&page=2", '{"secretKey": "|aB3.dE5/fG7+hI9=|"}', "blob = '|QUJDREVGR0hJSktMTU5PUA==|'",
+    "key=lambda x: x.name, token = next_token(), key: value, Password: required", "file = 'package.module.version2'",
+])
+def test_secrets_in_other_notations_are_replaced(text):
+    parts = text.split("|")
+    plain = "".join(parts)
+    assert [plain[a:b] for a, b, kind in surrogates.find_entities(plain) if kind == "secret"] == parts[1::2]
+    new, _ = surrogates.replace_entities(plain, b"k", {})
+    assert all(part not in new for part in parts[1::2])
+
+
 def test_surrogates_stay_distinct(spark, monkeypatch):
     # With only ten possible surrogates a first draw collides; made-up addresses.
     monkeypatch.setattr(surrogates, "_alike", lambda text, draws: text)
