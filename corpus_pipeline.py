@@ -20,6 +20,21 @@ from pollwright.sources.tables import table
 LEAST_CERTAINTY = 0.5
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which only equal rows share, and ``_odd``, true where it is not the doc_id.
+
+    Rows whose doc_id is NULL or repeated are told apart by a hash of their doc_id, source and text.
+    """
+    odd = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(
+        F.col("doc_id").alias("_id"), F.lit(True).alias("_found"))
+    if odd.isEmpty():
+        return docs.withColumn("_odd", F.lit(False)).withColumn("_row", F.col("doc_id").cast("long"))
+    marked = docs.join(odd.where("_id IS NOT NULL"), F.col("doc_id") == F.col("_id"), "left")
+    return marked.withColumn("_odd", F.col("_found").isNotNull() | F.col("doc_id").isNull()).withColumn(
+        "_row", F.when(F.col("_odd"), F.xxhash64("doc_id", "source", "text")).otherwise(F.col("doc_id").cast("long"))
+    ).drop("_id", "_found")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that is recognised with some certainty."""
     configure(spark)
@@ -30,9 +45,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, also where a doc_id is NULL or repeated."""
     configure(spark)
-    return simhash.keep_one_of_each(docs, shingle=3, most=2)
+    kept = simhash.keep_one_of_each(_with_row_key(docs), key="_row", shingle=3, most=2)
+    return kept.where("NOT _odd").union(kept.where("_odd").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +61,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     configure(spark)
-    taken = mixture.mix_sources(docs).where("times > 0").select("doc_id", "times")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.expr("sequence(1, times)"))).select(*docs.columns)
+    keyed = _with_row_key(docs)
+    taken = mixture.mix_sources(keyed, key="_row").where("times > 0").groupBy("_row").agg(F.max("times").alias("_times"))
+    return keyed.join(taken, "_row").withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
