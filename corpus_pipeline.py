@@ -36,9 +36,14 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that is recognised with some certainty."""
+    """Keep documents in a language that is recognised with some certainty.
+
+    Languages are learned from ``lang``.  Where no row has one, all texts that hold a letter are kept.
+    """
     configure(spark)
     model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
     found = docs.withColumn("_language", language.language_of("text", model))
     return found.where((F.col("_language.lang_pred") != language.UNKNOWN) & (
         F.col("_language.score") >= LEAST_CERTAINTY)).drop("_language")

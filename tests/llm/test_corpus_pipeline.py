@@ -24,3 +24,9 @@ def test_rows_with_null_or_repeated_ids_pass_once(spark):
     # One source is taken one and a half times, so each row comes once or twice.
     there = Counter(r[1] for r in rows)
     assert all(n <= mixed[text] <= 2 * n for text, n in there.items()) and mixed.keys() == there.keys()
+
+
+def test_texts_without_any_language_label_are_kept(spark):
+    texts = [words(1), "über", "123 $$$", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {0, 1}
