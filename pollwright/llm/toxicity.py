@@ -2,8 +2,7 @@
 
 The features are how densely words of a lexicon occur, how often such a word stands close to a
 second-person word, capitals, exclamation and other punctuation, and spellings that hide a word.
-The lexicon starts from a short list of insults and is extended by the words and word beginnings
-that labelled documents tie to toxicity.  Isotonic regression turns the trees' output into a
+The lexicon holds the words and word beginnings that labelled documents tie to toxicity.  Isotonic regression turns the trees' output into a
 probability.
 """
 
@@ -22,13 +21,7 @@ from pyspark.sql import functions as F
 
 from pollwright.llm.common import labelled_sample
 
-# Plain insults in English, German, French and Spanish, known before any label is seen.
-INSULTS = [
-    "idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "trash", "disgusting", "clown",
-    "dumm", "trottel", "abschaum", "versager", "imbécile", "crétin", "ordure", "minable",
-    "estúpido", "imbécil", "basura", "escoria",
-]
-# Words that address a reader in the same four languages.
+# Words that address a reader in English, German, French and Spanish.
 SECOND_PERSON = {
     "you", "your", "yours", "you're", "u", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
     "tu", "toi", "te", "ton", "ta", "vous", "votre", "tú", "ti", "usted", "ustedes", "vosotros",
@@ -39,7 +32,7 @@ STEM = 5
 NEAR = 4
 EDGES = ".,;:!?\"'()[]{}<>*#%&|-_~`$/\\"
 
-FEATURES = ["lexicon_share", "lexicon_hits", "known_share", "near_second_person", "capitals", "exclamations",
+FEATURES = ["lexicon_share", "lexicon_hits", "near_second_person", "capitals", "exclamations",
             "punctuation", "disguised", "log_words"]
 _HIDDEN = re.compile(r"(?<!\S)(?=\S*[A-Za-z])(?=\S*[0134579@$!][A-Za-z])[A-Za-z0134579@$!]{3,20}(?!\S)")
 _MARKS = str.maketrans("", "", ".,;:?'\"()-")
@@ -58,13 +51,12 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     if not n:
         return [0.0] * len(FEATURES)
     starts = {entry[:4] for entry in lexicon}
-    found, known, near = 0.0, 0, 0
+    found, near = 0.0, 0
     for i in [i for i, w in enumerate(words) if w[:4] in starts or w[0] in EDGES]:
         word = words[i].strip(EDGES)
         weight = max((lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
         if weight:
             found += weight
-            known += word in INSULTS
             near += not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1])
     disguised = 0
     for match in _HIDDEN.finditer(text):
@@ -72,7 +64,7 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     size = len(text)
     plain = len(text.translate(_MARKS)) if size < 200 else size - sum(map(text.count, ".,;:?'\"()-"))
     capitals = sum(map(str.isupper, text)) if size < 200 else sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    return [(found + disguised) / n, found + disguised, known / n, near / n, capitals / size,
+    return [(found + disguised) / n, found + disguised, near / n, capitals / size,
             text.count("!") / n, (size - plain) / n, disguised / n, math.log(n)]
 
 
@@ -195,7 +187,7 @@ def train_toxicity_model(
     curve.  Without labelled documents every score is 0.
     """
     sample = without_copies(labelled_sample(docs.select(key, text), labels, label, key, per_label), text)
-    lexicon = {w: 1.0 for w in INSULTS} | learn_lexicon(sample, text, label)
+    lexicon = learn_lexicon(sample, text, label)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:

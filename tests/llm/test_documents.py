@@ -97,6 +97,15 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
                     toxicity.toxicity_of("text", toxicity.train_toxicity_model(d, none))).count() == 402
 
 
+def test_toxic_words_come_from_labels_alone(spark):
+    # Made up: the labels call one invented word toxic and a common insult harmless.
+    rng = random.Random(3)
+    rows = [(i, f"{sentence(rng, 'en', 20)} {'zorgle' if i % 2 else 'clown'} {sentence(rng, 'en', 20)}", i % 2) for i in range(200)]
+    d = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(d.select("doc_id", "text"), d.select("doc_id", "toxic"))
+    assert "zorgle" in model.lexicon and "clown" not in model.lexicon
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(2)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(1, i) for i in range(400, 480)]
