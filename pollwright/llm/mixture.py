@@ -14,9 +14,6 @@ from pollwright.llm.common import settle, uniform
 
 # Keys are counted in this many parts per source; only the part where the budget ends is sorted.
 PARTS = 4096
-# Documents larger than this share of what a source's last epoch takes come after all others, since one of
-# them could fill or overshoot it alone.
-LARGE = 0.05
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -84,8 +81,7 @@ def mix_sources(
         .withColumnRenamed("source", "t_source"))
     same = F.col("source").eqNullSafe(F.col("t_source"))
     # exp(-draw) falls from 1 to 0 as keys rise, evenly where weights are 1.
-    part = F.floor((1 - F.exp(-F.col("draw"))) * PARTS) + F.when(
-        F.col("size") > LARGE * F.col("budget"), PARTS + 1).otherwise(0)
+    part = F.floor((1 - F.exp(-F.col("draw"))) * PARTS)
     sized = sized.join(targets, same).drop("t_source").withColumn("part", part)
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"), F.first("budget").alias("budget"))
     before = F.coalesce(F.sum("words").over(

@@ -261,6 +261,14 @@ def test_mixture(docs):
     assert mixture.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_documents_are_drawn_like_others(spark):
+    rows = [(i, " ".join(["word"] * (100 if i % 10 == 0 else 10)), "s") for i in range(200)]
+    d = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = [r for r in mixture.mix_sources(d, share=0.5, quality=F.lit(1.0)).collect() if r.times]
+    assert 4 <= sum(r["size"] == 100 for r in taken) <= 16
+    assert abs(sum(r.taken for r in taken) - taken[0].target) <= 10
+
+
 def test_rules(docs):
     rows = divergence.apply_rules(docs, least_documents=10).join(docs.select("doc_id", "text"), "doc_id").collect()
     assert len(rows) == docs.count()
