@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwright.llm import divergence, embeddings, language, mixture, packing, quality, simhash, surrogates, tokens, toxicity
+from pollwright.llm import (
+    contamination, divergence, embeddings, language, mixture, packing, quality, resampling, search, simhash, surrogates,
+    tokens, toxicity,
+)
 from pollwright.llm.common import fold
 from pollwright.session import configure
 from pollwright.sources.tables import table
@@ -82,3 +85,23 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     docs = table(configure(spark), folder, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat ten or more consecutive words of a benchmark item, and how many of their words do."""
+    docs = table(configure(spark), folder, "documents")
+    found = contamination.find_passages(docs, table(spark, folder, "benchmark"), window=10)
+    covered = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"]).cast("long")
+    return found.select(
+        "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of all documents, drawn by how much their words look like the benchmark's."""
+    return resampling.resample(table(configure(spark), folder, "documents"), table(spark, folder, "benchmark"), percent=25)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(table(configure(spark), folder, "documents"), table(spark, folder, "benchmark"), top=50)
