@@ -7,15 +7,16 @@ combination.  A placeholder the parent does not supply fails the pair
 (``error = 'unbound'``) instead of being sent literally.
 
 The crawl runs level by level: each level joins only the newest level's
-successful exchanges to the children waiting on them, so finished rows are
+successful requests to the children waiting on them, so finished rows are
 never reshuffled, and it stops when a level makes no request.  Each level is
-written to the checkpoint folder because it feeds the next one and the final
-union.
+written once to the checkpoint folder, with the values it extracted instead
+of its bodies: reading the result again repeats no call.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from pollwright.functions.specs import compiled_spec_array
 from pollwright.functions.text import percent_encode
 from pollwright.operators.descriptors import enabled, is_root
-from pollwright.operators.extract import evaluate_specs, latest_by_name
-from pollwright.session import checkpoint_dir
+from pollwright.operators.extract import evaluate_specs, latest_by_name, wide_values
+from pollwright.operators.live import live_transport, replay_session
+from pollwright.operators.requests import build_requests
+from pollwright.session import scratch_path
 
 PLACEHOLDER = r"/:([A-Za-z0-9_]+)"
 PLACEHOLDER_SPLIT = r"/:[A-Za-z0-9_]+"
@@ -119,9 +122,10 @@ CURSOR = r"\{syncValue::[A-Z]+::[0-9_]+::[^}]*\}"
 def archive_transport(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Answer requests (id, url, after) from recorded exchanges of the same descriptor.
 
-    A request with a time ``after`` gets the first exchange of its URL fetched at or after
-    it.  A request without one stands for every recorded poll of its URL, so it gets each of
-    them.  A cursor token left in the URL matches any value of that query parameter.
+    Adds (sent, exchange_id, status, fetched_at, body).  A request with a time ``after`` gets the first exchange of
+    its URL fetched at or after it.  A request without one stands for every recorded poll of its URL, so it gets
+    each of them.  A cursor token left in the URL matches any value of that query parameter.  Requests without a
+    URL are not sent.
     """
     a = archive.select(F.col("endpoint_id").alias("__ep"), F.col("url").alias("__u"), "exchange_id",
                        "status", "fetched_at").dropDuplicates(["exchange_id"])
@@ -129,7 +133,8 @@ def archive_transport(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     def send(requests: DataFrame) -> DataFrame:
         columns = requests.columns
-        r = requests.withColumn("__key", F.regexp_replace("url", CURSOR, "*"))
+        unsent = requests.where("url IS NULL")
+        r = requests.where("url IS NOT NULL").withColumn("__key", F.regexp_replace("url", CURSOR, "*"))
         # Archived URLs of a descriptor with a cursor lose that parameter's value as well.
         marks = requests.select("id", F.regexp_extract("url", r"([?&][^?&=]*=)" + CURSOR, 1).alias("__mark")) \
             .where(F.length("__mark") > 0).distinct()
@@ -157,57 +162,106 @@ def archive_transport(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
         answered = every.unionByName(first).select(*columns, "__answer.*")
         wanted = bodies.join(answered.select(F.col("exchange_id").alias("__x")).distinct(), "__x", "left_semi") \
             .dropDuplicates(["__x"])
-        return answered.join(wanted, F.col("exchange_id") == F.col("__x"), "left").drop("__x")
+        sent = answered.join(wanted, F.col("exchange_id") == F.col("__x"), "left").drop("__x").withColumn("sent", F.lit(True))
+        return sent.unionByName(unsent.withColumn("sent", F.lit(False)), allowMissingColumns=True)
 
     return send
 
 
-def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame],
-          max_levels: int | None = None, roots: DataFrame | None = None) -> DataFrame:
-    """Crawl every family from its roots; one row per request and answer.
+def live_answers(descriptors: DataFrame, transport: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Send requests (id, url) over a live transport, with the method, headers and form of their descriptors.
 
-    Columns: level, id, parent_exchange_id, url, bindings, ok, error,
-    exchange_id, status (NULL for a failed or unanswered request).  Level 0
-    holds the roots.  ``max_levels`` bounds the levels below the roots.
+    Adds (sent, exchange_id, status, fetched_at, body), with ``exchange_id`` NULL, so that a crawl reads live and
+    recorded answers alike.
+    """
+    parts = build_requests(descriptors).drop("url")
+
+    def send(requests: DataFrame) -> DataFrame:
+        answered = transport(requests.select("id", "url", F.struct("*").alias("request")).join(parts, "id"))
+        return answered.select(
+            "request.*", (F.col("calls") > 0).alias("sent"), F.lit(None).cast("bigint").alias("exchange_id"), "status",
+            F.current_timestamp().alias("fetched_at"), "body")
+
+    return send
+
+
+def replayed(service: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The live transport with ``service`` (request_id, method, url, form, replies) in the place of the network.
+
+    The row of equal method, URL and form answers, the smallest request_id first; without one the status is 404.
+    """
+    keyed = service.groupBy(
+        F.col("method").alias("__m"), F.col("url").alias("__u"), F.col("form").alias("__f")).agg(
+        F.min_by("replies", "request_id").alias("replies"))
+    unknown = F.expr("array(named_struct('status', 404, 'body', CAST(NULL AS STRING)))").cast(service.schema["replies"].dataType)
+    send = live_transport(replay_session)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        same = (F.col("http_method") == F.col("__m")) & (F.col("url") == F.col("__u")) & F.col("form").eqNullSafe(F.col("__f"))
+        found = requests.join(keyed, same, "left").withColumn(
+            "replies", F.when(F.col("__m").isNull(), unknown).otherwise(F.col("replies")))
+        return send(found.drop("__m", "__u", "__f"))
+
+    return answer
+
+
+def key_specs_of_parents(descriptors: DataFrame) -> DataFrame:
+    """(id, specs): the ``key_`` specs of descriptors that others name as their parent; no others can be bound."""
+    keys = F.filter(compiled_spec_array(descriptors), lambda spec: spec["name"].startswith("key_"))
+    return descriptors.select("id", keys.alias("specs")).join(
+        children_of(descriptors).select(F.col("parent_id").alias("id")).distinct(), "id", "left_semi")
+
+
+def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame], max_levels: int | None = None,
+          specs: DataFrame | None = None) -> DataFrame:
+    """Crawl every family of enabled descriptors from its roots; one row per request and one per waiting child.
+
+    Columns: level (0 for roots), id, parent_exchange_id, url, bindings, error, sent, exchange_id, status, vals.
+    ``max_levels`` bounds the levels below the roots.  ``specs`` (id, specs) says what to extract from answers of
+    status 200 into ``vals``, by default only the keys that children bind.
+
+    A child's placeholders take the values of its parent's answer; where the parent has no spec of that name, they
+    take the value that its own URL was bound with.  An unbound request, like one without a URL, is listed with
+    ``sent`` false.  A child whose parent had no success at a level above the last is listed once with ``sent``
+    false and no level.
     """
     spark = descriptors.sparkSession
     d = descriptors.where(enabled())
-    root_rows = roots if roots is not None else d.where(is_root())
-    req0 = root_rows.select(
-        F.lit(0).alias("level"), "id", F.lit(None).cast("bigint").alias("parent_exchange_id"), "url",
-        F.lit(None).cast("map<string,string>").alias("bindings"), F.lit(True).alias("ok"),
-        F.lit(None).cast("string").alias("error"), F.lit(None).cast("timestamp").alias("after"))
+    specs = key_specs_of_parents(d) if specs is None else specs
     kids = children_of(d)
-    out_parts = []
-    level_req = req0
-    level = 0
+    requests = d.where(is_root()).select(
+        F.lit(0).alias("level"), "id", F.lit(None).cast("bigint").alias("parent_exchange_id"), "url",
+        F.lit(None).cast("map<string,string>").alias("bindings"), F.lit(None).cast("string").alias("error"),
+        F.lit(None).cast("timestamp").alias("after"))
+    folder = scratch_path(spark, "crawl")
+    levels = []
     while True:
-        answered = send(level_req.where("ok")).select(*level_req.columns, "exchange_id", "status", "fetched_at", "body")
-        failed = level_req.where(~F.col("ok")).select(
-            *level_req.columns, F.lit(None).cast("bigint").alias("exchange_id"),
-            F.lit(None).cast("int").alias("status"), F.lit(None).cast("timestamp").alias("fetched_at"),
-            F.lit(None).cast("string").alias("body"))
-        checkpoint_dir(spark)
-        rows = answered.unionByName(failed).checkpoint()
-        out_parts.append(rows.drop("body", "after", "fetched_at"))
-        if max_levels is not None and level >= max_levels:
-            break
-        # Only the answers that some child waits for are read further.
-        ok_ex = rows.where(F.col("status") == 200).join(
-            kids.select(F.col("parent_id").alias("id")).distinct(), "id", "left_semi").select(
-            F.col("id").alias("endpoint_id"), "exchange_id", "fetched_at", "body").dropDuplicates(
-            ["endpoint_id", "exchange_id"])
-        pairs = join_children(kids, ok_ex.select("endpoint_id", "exchange_id")).where(~F.col("waiting"))
-        vals = parent_values(d, ok_ex).join(
-            ok_ex.select("exchange_id", F.col("fetched_at").alias("after")), "exchange_id")
-        pairs = pairs.join(vals, pairs.parent_exchange_id == vals.exchange_id, "left").drop("exchange_id")
-        bound = bind(pairs)
-        level += 1
-        level_req = bound.select(F.lit(level).alias("level"), F.col("child_id").alias("id"),
-                                 "parent_exchange_id", "url", "bindings", "ok", "error", "after").checkpoint()
-        if level_req.isEmpty():
+        done = F.col("status") == 200
+        answered = send(requests).withColumn("body", F.when(done, F.col("body"))).join(specs, "id", "left")
+        evaluated = wide_values(evaluate_specs(answered))
+        found = evaluated.withColumn("offers", binding_values(evaluated)).select(
+            *requests.columns, "sent", "exchange_id", "status", "fetched_at",
+            F.when(done, F.coalesce("vals", F.create_map().cast("map<string,string>"))).alias("vals"), "offers")
+        path = f"{folder}/level-{len(levels)}"
+        found.drop("level").write.parquet(path)
+        levels.append(spark.read.parquet(path).withColumn("level", F.lit(len(levels))))
+        if levels[-1].isEmpty() or (max_levels is not None and len(levels) > max_levels):
             break
-    out = out_parts[0]
-    for p in out_parts[1:]:
-        out = out.unionByName(p)
-    return out
+        # Two requests may share one recorded exchange, which is a parent only once.
+        parents = levels[-1].where(done)
+        parents = parents.where("exchange_id IS NULL").union(
+            parents.where("exchange_id IS NOT NULL").dropDuplicates(["id", "exchange_id"]))
+        own = F.coalesce("offers", F.create_map().cast("map<string,array<string>>"))
+        inherited = F.map_filter(F.transform_values(F.coalesce("bindings", F.create_map().cast("map<string,string>")), lambda k, v: F.array(
+            v)), lambda k, v: ~F.map_contains_key(own, k))
+        pairs = kids.join(parents.select(
+            F.col("id").alias("parent_id"), F.col("exchange_id").alias("parent_exchange_id"),
+            F.when(F.col("exchange_id").isNotNull(), F.col("fetched_at")).alias("after"), F.map_concat(own, inherited).alias("values")), "parent_id")
+        requests = bind(pairs).select(F.lit(len(levels)).alias("level"), F.col("child_id").alias("id"), *requests.columns[2:])
+    rows = reduce(DataFrame.unionByName, levels)
+    fetched = rows.where(F.col("status") == 200) if max_levels is None else rows.where(
+        (F.col("status") == 200) & (F.col("level") < max_levels))
+    waiting = kids.join(fetched.select(F.col("id").alias("parent_id")).distinct(), "parent_id", "left_anti").select(
+        F.col("child_id").alias("id"), F.lit(False).alias("sent"))
+    return rows.unionByName(waiting, allowMissingColumns=True).select(
+        "level", "id", "parent_exchange_id", "url", "bindings", "error", "sent", "exchange_id", "status", "vals")

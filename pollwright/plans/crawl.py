@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from pollwright.operators import crawl as cr
 from pollwright.operators import incremental as inc
 from pollwright.operators import records as rec
-from pollwright.operators.descriptors import enabled, is_root
+from pollwright.operators.descriptors import enabled
 from pollwright.operators.extract import evaluate_specs
 from pollwright.functions.specs import compiled_spec_array
 from pollwright.operators.hierarchy import walk
 from pollwright.plans.polling import TICK_MS
 from pollwright.session import configure, scratch_path
-from pollwright.sources.tables import endpoints, poll_state, responses
+from pollwright.sources.tables import endpoints, poll_state, responses, table
 
 DRY_RUN_LEVELS = 5
+CRAWL_LEVELS = 3
 
 
 def _parent_exchanges(spark, folder, d):
@@ -56,7 +57,8 @@ def bind_url_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_requests(spark: SparkSession, folder: str, max_levels: int | None = None) -> DataFrame:
     """Every request of a crawl from all enabled roots, answered from the
-    archive, at every level until no child is left to fetch."""
+    archive, at every level until no child is left to fetch, and every child
+    left waiting."""
     configure(spark)
     d = endpoints(spark, folder)
     send = cr.archive_transport(responses(spark, folder))
@@ -86,7 +88,7 @@ def descriptor_dry_run(spark: SparkSession, folder: str, target: str | None = No
 
 
 def nested_crawl_tick(spark: SparkSession, folder: str, now_ms: int = TICK_MS,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, skip_statuses: tuple[int, ...] = ()) -> DataFrame:
     """One tick of the incremental crawl: attach state, keep due enabled
     descriptors, render cursors, crawl all levels against the archive, land
     records and commit the new state.  Returns the landed records; the new
@@ -119,20 +121,32 @@ def nested_crawl_tick(spark: SparkSession, folder: str, now_ms: int = TICK_MS,
     records = rec.explode_records(e, ["exchange_id", "fetched_at"])
     out_dir = out_dir or scratch_path(spark, "crawl-tick")
     records.write.mode("errorifexists").partitionBy("pday").parquet(os.path.join(out_dir, "records"))
-    held = held_back(base, rows, tick_d)
+    held = held_back(base, rows, skip_statuses)
     commit = inc.commit_state(state, tick_d.join(held, "id", "left_anti").select("id", "sync_value"), now_ms)
     commit.write.mode("errorifexists").parquet(os.path.join(out_dir, "state"))
     return spark.read.schema(records.schema).parquet(os.path.join(out_dir, "records"))
 
 
-def held_back(descriptors: DataFrame, rows: DataFrame, ran: DataFrame) -> DataFrame:
+def held_back(descriptors: DataFrame, rows: DataFrame, skip_statuses: tuple[int, ...] = ()) -> DataFrame:
     """Ids whose cursor must not move: a request of their own or of a
-    descendant failed (non-200, unanswered or unbound), or their parent had no
-    successful exchange in this crawl, so that they were never fetched.  A
-    parent that answered with an empty list has been fetched."""
-    bad = rows.where(~F.col("ok") | F.col("status").isNull() | (F.col("status") != 200)).select("id").distinct()
+    descendant was sent and failed, or they could not be requested, since a
+    key was unbound or their parent had no success.  A parent that answered
+    with an empty list has been fetched.  A status in ``skip_statuses`` does
+    not count as a failure, so that a lasting one lets the cursor pass."""
+    failed = F.col("status").isNull() | ~F.col("status").isin(200, *skip_statuses)
+    bad = rows.where(F.col("sent") & failed).select("id").distinct()
+    unsent = rows.where(~F.col("sent")).select("id")
     anc = walk(descriptors.select("id", "metaref")).ancestors
     up = bad.join(anc, "id").select(F.col("ancestor").alias("id"))
-    fetched = rows.where(F.col("status") == 200).select(F.col("id").alias("metaref")).distinct()
-    waiting = ran.where(~is_root()).join(fetched, "metaref", "left_anti").select("id")
-    return bad.unionByName(up).unionByName(waiting).distinct()
+    return bad.unionByName(up).unionByName(unsent).distinct()
+
+
+def live_nested_crawl(spark: SparkSession, folder: str, now_ms: int = TICK_MS, levels: int = CRAWL_LEVELS) -> DataFrame:
+    """Crawl all enabled descriptors over the live transport, ``levels`` levels below the roots, with the services'
+    answers taken from the table of replies: every request with its extracted values, and every waiting child."""
+    configure(spark)
+    d = inc.render_cursor(inc.attach_state(endpoints(spark, folder), poll_state(spark, folder)), now_ms)
+    d = d.withColumn("url", F.col("rendered_url"))
+    send = cr.live_answers(d, cr.replayed(table(spark, folder, "service_replies")))
+    rows = cr.crawl(d, send, levels, d.select("id", compiled_spec_array(d).alias("specs")))
+    return rows.select("id", "level", "url", "sent", "status", F.coalesce(F.col("status") == 200, F.lit(False)).alias("request_done"), "vals")

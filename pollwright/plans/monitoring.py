@@ -88,6 +88,13 @@ def thread_pool_readings(spark: SparkSession, folder: str, counters=("bulk.rejec
         .where(F.col("value").isNotNull())
 
 
+def bulk_rejected_readings(exchanges: DataFrame) -> DataFrame:
+    """(endpoint_id, ip, fetched_at, exchange_id, value) of the bulk rejection counter, from thread-pool exchanges."""
+    rows = node_rows(exchanges, {"text": ("bulk.rejected", ("string",))}, keep=["exchange_id", "endpoint_id", "fetched_at"])
+    return rows.select("endpoint_id", "ip", "fetched_at", "exchange_id", _nonneg_int("text").alias("value")).where(
+        "value IS NOT NULL")
+
+
 def node_rejections_between_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Per thread-pool node: polls, intervals and bulk rejections added
     between successive polls (a drop in the counter is a restart)."""

@@ -123,10 +123,10 @@ def test_only_fetched_descriptors_move_their_cursors(spark):
     for answer, held in (((200, '[{"id":"1"}]'), set()), ((500, "{}"), {"regions", "sales"}), ((200, "[]"), set())):
         d, archive = _family(spark, [("regions", url, *answer, 0), ("sales", "http://api.invalid/1/sales?day=1", 200, "{}", 1)])
         rows = cr.crawl(d, cr.archive_transport(archive))
-        assert {r.id for r in held_back(d, rows, d).collect()} == held
+        assert {r.id for r in held_back(d, rows).collect()} == held
     # The parent was not due, or does not exist: its child waits.
     rows = cr.crawl(d.where("id = 'sales'"), cr.archive_transport(archive))
-    assert {r.id for r in held_back(d, rows, d.where("id = 'sales'")).collect()} == {"sales"}
+    assert {r.id for r in held_back(d, rows).collect()} == {"sales"}
 
 
 def test_child_without_url_gives_one_combination(spark):

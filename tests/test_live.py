@@ -16,7 +16,8 @@ def test_live_transport_answers_and_fails_as_rows(spark):
             def __init__(self):
                 self.seen = set()
 
-            def call(self, method, url, headers, form, timeout):
+            def call(self, request, attempt, timeout):
+                url = request["url"]
                 if "flaky" in url and url not in self.seen:
                     self.seen.add(url)
                     raise OSError("connection reset")
@@ -50,8 +51,8 @@ def test_poll_once_publishes_successes(spark):
     def made_up_session():
         # Answers made up for the test: a node list for the nodes URL, 404 elsewhere.
         class Session:
-            def call(self, method, url, headers, form, timeout):
-                if url.endswith("/_cat/nodes"):
+            def call(self, request, attempt, timeout):
+                if request["url"].endswith("/_cat/nodes"):
                     return 200, '[{"ip":"10.0.0.1","load":"1.5"},{"ip":"10.0.0.2","load":"0.5"}]'
                 return 404, "<html>no route</html>"
 
@@ -68,3 +69,59 @@ def test_poll_once_publishes_successes(spark):
     assert [(r.id, r.vals) for r in got] == [
         ("n", {"key_ip": '["10.0.0.1","10.0.0.2"]', "key_load": '["1.5","0.5"]'})]
     assert [(r.id, r.status) for r in failed.collect()] == [("m", 404)]
+
+
+REPLY = "array<struct<status:int,body:string>>"
+
+
+def _service(spark, rows):
+    """A made-up service: (request_id, method, url, form, statuses and bodies of successive calls)."""
+    return spark.createDataFrame(rows, f"request_id bigint, method string, url string, form string, replies {REPLY}")
+
+
+def test_calls_are_counted_and_never_repeated(spark, tmp_path):
+    from pollwright.plans.live import live_fetch_calls
+
+    # The header value stands in for a credential.
+    ok, down, lost = (200, "{}"), (503, "x"), (None, None)
+    rows = [(1, "GET", "u", None, [ok, down]), (2, "GET", "u", None, [lost, down, ok]), (3, "GET", "u", None, [down, down, lost, ok]),
+            (4, "POST", "u", "a=1", [down, ok]), (5, "POST", "u", None, []), (6, "GET", "u", "x", [(404, "no"), ok]), (7, "GET", "u", None, None)]
+    _service(spark, rows).withColumn("headers", F.expr(
+        "CASE request_id % 4 WHEN 0 THEN '{\"B\": \"secret\", \"A\": \"1\"}' WHEN 1 THEN '-' WHEN 2 THEN '[1]' END")).write.parquet(
+        f"{tmp_path}/service_replies.parquet")
+    found = live_fetch_calls(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 200, "{}", True, [], None), (2, 3, 200, "{}", True, [], None), (3, 3, None, None, False, [], None),
+        (4, 1, 503, "x", False, ["A", "B"], "a=1"), (5, 1, None, None, False, [], ""), (6, 1, 404, "no", False, [], None),
+        (7, 3, None, None, False, [], None)]
+
+
+def test_live_crawl_inherits_keys_and_lists_waiting_children(spark, tmp_path):
+    from pollwright.functions.specs import compiled_spec_array
+    from pollwright.operators import crawl as cr
+
+    # A made-up family: rooms need the site key that devices were bound with.
+    d = spark.createDataFrame([
+        ("sites", "-", None, "GET", "h/sites", "key_site:$..['id']", None),
+        ("devices", "sites", None, "GET", "h/:key_site/devices", "key_device:$.d,key_none:$.none", None),
+        ("rooms", "devices", None, "POST", "h/:key_site/:key_device/rooms", None, '{"a": "1"}'),
+        ("unbound", "devices", None, "GET", "h/:key_none", None, None), ("broken", "sites", None, "POST", "h/b", None, "{broken"),
+        ("deep", "rooms", None, "GET", "h/deep", None, None), ("off", "sites", "invalid", "GET", "h/off", None, None),
+        ("lone", "gone", None, "GET", "h/lone", None, None), ("blank", "sites", None, "GET", None, None, None),
+    ], "id string, metaref string, metastat string, method string, url string, metrics string, params string").withColumn(
+        "headers", F.lit('{"X": "made up"}'))
+    service = _service(spark, [
+        (1, "GET", "h/sites", None, [(None, None), (200, '[{"id": "s 1"}, {"id": "s 1"}, {"id": "2"}]')]),
+        (9, "GET", "h/s%201/devices", None, [(404, "")]), (2, "GET", "h/s%201/devices", None, [(200, '{"d": ["x", "y"]}')]),
+        (3, "GET", "h/2/devices", None, [(500, "")]), (4, "POST", "h/s%201/x/rooms", "a=1", [(200, "{}")])])
+    specs = d.select("id", compiled_spec_array(d).alias("specs"))
+    rows = cr.crawl(d, cr.live_answers(d, cr.replayed(service)), 2, specs)
+    assert "made up" not in str(rows.collect())
+    found = sorted(((r.level, r.id, r.url, r.sent, r.status) for r in rows.collect()), key=str)
+    twice = [(1, "devices", "h/s%201/devices", True, 200), (2, "rooms", "h/s%201/x/rooms", True, 200),
+             (2, "rooms", "h/s%201/y/rooms", True, 404), (2, "unbound", None, False, None)] * 2
+    assert found == sorted(twice + [
+        (0, "sites", "h/sites", True, 200), (1, "devices", "h/2/devices", True, None), (1, "broken", "h/b", False, None),
+        (1, "blank", None, False, None), (None, "deep", None, False, None), (None, "lone", None, False, None)], key=str)
+    assert {r.id: r.vals for r in rows.collect() if r.status == 200} == {
+        "sites": {"key_site": '["s 1","s 1","2"]'}, "devices": {"key_device": '["x","y"]', "key_none": None}, "rooms": {}}
