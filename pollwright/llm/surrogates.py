@@ -29,8 +29,6 @@ SYLLABLES = {
 _GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 # Letters that initials are replaced by, by script.
 INITIALS = {"latin": "ABCDEFGHIJKLMNOPRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТФЭЮЯ", "greek": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΦΧ"}
-# Surnames taken after one given name or title; longer runs of capitals are headings.
-MOST_SURNAMES = 3
 _UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper() and c.isalpha())
 _CAPITAL = re.compile(rf"[{_UPPER}](?<![^\W_].)[^\W\d_]*+(?![^\W_])", re.DOTALL)
 _SURNAME = re.compile(rf"(?<![^\W_])(?:[ODL]['’])?[{_UPPER}][^\W\d_]*+(?![^\W_])")
@@ -41,7 +39,6 @@ _NEXT = re.compile(rf"(?:[ \t\xa0]+|-){_PART}")
 _NEXT_AFTER_SHORT = re.compile(rf"(?:\.[ \t\xa0]*|[ \t\xa0]+|-){_PART}")
 
 _AT = re.compile(r"@[\w-]+(?:\.[\w-]*\w)+")
-_LOCAL = re.compile(r"[\w.+%-]+$")
 # What follows = or : as a quoted value of any name, and as a value that only some names make a secret.
 _QUOTED = re.compile(r"[=:][ \t]*[\"']([A-Za-z0-9+/_.~-]{16,}={0,2})[\"']")
 _ASSIGNED = re.compile(r"[=:](?=>?[ \t]*(?:(?:Bearer|Basic)[ \t]+)?(?:\"([^\"\s]{6,})\"|'([^'\s]{6,})'|"
@@ -162,15 +159,14 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
         if word not in _LEADS or m.start() < done:
             continue
         titled = word in TITLES
-        parts, left, end = [], MOST_SURNAMES, m.end()
-        while left and (n := (_NEXT_AFTER_SHORT if word in TITLES or len(word) == 1 else _NEXT).match(text, end)):
+        parts, end = [], m.end()
+        while n := (_NEXT_AFTER_SHORT if word in TITLES or len(word) == 1 else _NEXT).match(text, end):
             word, end = n[1], n.end()
             plain = word.capitalize() if word.isupper() and len(word) > 1 else word
             if plain in TITLES or plain in COMMON and text[end:end + 1] != ".":
                 break
             given = len(word) == 1 or _given(word)
             parts.append((*n.span(1), "given" if given else "surname"))
-            left -= not given
         if not titled and (parts or m[0] not in AMBIGUOUS):
             yield *m.span(), "given"
         yield from parts
@@ -206,9 +202,16 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     text = text or ""
     found = []
     if "@" in text:
+        done = 0
         for m in _AT.finditer(text):
-            if local := _LOCAL.search(text, max(0, m.start() - 80), m.start()):
-                found.append((local.start() + len(local[0]) - len(local[0].lstrip(".-%+")), m.end(), "email"))
+            start = m.start()
+            while start > done and (text[start - 1].isalnum() or text[start - 1] in "_.+%-"):
+                start -= 1
+            while text[start] in ".-%+":
+                start += 1
+            if start < m.start():
+                found.append((start, m.end(), "email"))
+            done = m.end()
     found += _secrets(text)
     for run in _DIGITS.finditer(text):
         found += _numbers(text, *run.span())

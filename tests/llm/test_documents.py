@@ -181,7 +181,7 @@ def test_names_that_touch_marks_are_replaced(text, gone):
     ("Prof. Zorana Quillfeather-Li spoke", "Prof. spoke"), ("ANNA SMITH", ""), ("Ludwig said Hans van der Berg", "Ludwig said van der"),
     ("Peter O'Brien came. Then O'Brien left", "came. Then left"), ("Anna Smith came. Then Smith left", "came. Then left"),
     ("Will you come? Mark The Date. I met Will Smith", "Will you come? Mark The Date. I met"),
-    ("The Old House In May", "The Old House In May"),
+    ("The Old House In May", "The Old House In May"), ("Anna Aba Beb Cic Dod Eef left", "left"),
 ])
 def test_whole_names_are_replaced(text, kept):
     new, _ = surrogates.replace_entities(text, b"k", {})
@@ -189,6 +189,13 @@ def test_whole_names_are_replaced(text, kept):
     assert re.sub(r"\w+", "", new) == re.sub(r"\w+", "", text.replace("O'", ""))
 
 
+def test_long_addresses_are_found_whole():
+    # Made-up addresses.
+    local = "a.b-" * 30 + "c"
+    text = f"to {local}@mail.invalid,-{local}@mail.invalid and x@y@z.invalid @w.invalid"
+    assert [text[a:b] for a, b, _ in surrogates.find_entities(text)] == [f"{local}@mail.invalid"] * 2 + ["y@z.invalid"]
+
+
 def test_given_names_stand_in_one_list():
     names = [n for group in surrogates.GIVEN_NAMES.values() for n in group]
     assert len(names) == len(set(names))
