@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.llm.common import labelled_sample
+from pollwright.llm.common import labelled_sample, uniform
 
 # Words that address a reader in English, German, French and Spanish.
 SECOND_PERSON = {
@@ -183,23 +183,25 @@ def train_toxicity_model(
     """Learn from whole documents that ``labels`` (key, label) calls toxic (1) or not (0).
 
     About ``per_label`` documents of each label are used, chosen by a hash of ``key``; only their
-    features reach the driver.  One in four of them is kept from the trees and sets the isotonic
-    curve.  Without labelled documents every score is 0.
+    features reach the driver.  Where at least 400 documents are labelled, about one in seven is kept
+    from the lexicon and the trees and sets the isotonic curve.  Without labelled documents every score is 0.
     """
     sample = without_copies(labelled_sample(docs.select(key, text), labels, label, key, per_label), text)
-    lexicon = learn_lexicon(sample, text, label)
+    apart = labels.where(F.col(label).isin(0, 1)).limit(400).count() >= 400
+    sample = sample.withColumn("aside", F.lit(apart) & (uniform(F.col(key), seed=11) < 0.15))
+    lexicon = learn_lexicon(sample.where("NOT aside"), text, label)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([text_features(t, lexicon) for t in texts])
 
-    rows = sample.select(F.xxhash64(key).alias("at"), F.col(label).alias("y"), features(text).alias("x")).collect()
+    rows = sample.select(F.xxhash64(key).alias("at"), F.col(label).alias("y"), "aside", features(text).alias("x")).collect()
     model = ToxicityModel(lexicon)
     if not rows:
         return model
     rows.sort(key=lambda r: r.at)
     x, y = np.array([r.x for r in rows]), np.array([int(r.y) for r in rows])
-    aside = np.arange(len(y)) % 4 == 3 if len(y) >= 400 else np.zeros(len(y), bool)
+    aside = np.array([r.aside for r in rows])
     fit, goal = x[~aside], y[~aside]
     cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)[:-1])) for column in fit.T]
     binned = np.stack([np.searchsorted(edges, column, "left") for edges, column in zip(cuts, fit.T)], 1)
