@@ -26,8 +26,10 @@ the end), ``[*]`` / ``.*``, deep scan ``..``, unions ``['a','b']`` and
 A path using anything else is marked unsupported and yields NULL.
 
 Definite paths (only names and indexes) are evaluated by walking down from
-the root.  Indefinite paths filter one flattened, per-row list of all nodes,
-so all specs of an exchange share a single expansion of its body.
+the root.  A deep scan for one name in a list of plain objects, the common
+case, looks the name up in each object.  Other indefinite paths filter one
+flattened, per-row list of all nodes, so all specs of an exchange share a
+single expansion of its body.
 """
 
 from __future__ import annotations
@@ -336,6 +338,34 @@ def _filter_cond(n: str, s: str, nodes: str) -> str:
     return f"{n}.k = 'object' AND exists({members}, fm -> coalesce({per_member}, false))"
 
 
+def flat_objects(root: str, body: str) -> str:
+    """SQL: the objects of a body that is a list of objects without containers in them, as maps of texts and of
+    variants; NULL for any other body.
+
+    Such a list has one bracket and one brace per object.  Brackets inside strings or a repeated name give NULL too.
+    """
+    opening = f"length({body}) - length(translate({body}, '{{[', ''))"
+    return (
+        f"IF({root}.k = 'array', element_at(transform(array(named_struct('m', from_json({body}, 'array<map<string,string>>'), "
+        f"'w', from_json({body}, 'array<map<string,variant>>'))), fb -> IF({opening} = 1 + size(fb.m) AND "
+        "NOT exists(fb.m, fm -> fm IS NULL OR size(array_distinct(map_keys(fm))) != size(fm)), fb, NULL)), 1), NULL)"
+    )
+
+
+def scans_one_key(steps: str) -> str:
+    """SQL: is the path a deep scan for one name, such as ``$..['ip']``?"""
+    return f"(size({steps}) = 1 AND {steps}[0].deep AND {steps}[0].op = 'key' AND size({steps}[0].keys) = 1)"
+
+
+def scan_flat(key: str, flat: str) -> str:
+    """SQL: the nodes that a deep scan for ``key`` finds in ``flat`` objects, in their order."""
+    node = (
+        f"named_struct('o', array(fi, 0), 'p', array(fi), 'key', {key}, 'idx', 0, 'k', {kind_of_variant(f'{flat}.w[fi][{key}]')}, "
+        f"'v', fm[{key}])"
+    )
+    return f"filter(transform({flat}.m, (fm, fi) -> IF(map_contains_key(fm, {key}), {node}, NULL)), fn -> fn IS NOT NULL)"
+
+
 def eval_indefinite(steps: str, nodes: str) -> str:
     """SQL: nodes matched by a path, in document order, using the flattened
     node list ``nodes`` (first element the root).  NULL when ``nodes`` is."""

@@ -39,14 +39,17 @@ def evaluate_specs(df: DataFrame, specs: str = "specs", body: str = "body",
     JSON kind (records, bindings).
     """
     b = f"`{body}`"
-    needs_all = f"exists(`{specs}`, ns -> ns.steps IS NOT NULL AND NOT ns.definite)"
+    indefinite = f"exists(`{specs}`, ns -> ns.steps IS NOT NULL AND NOT ns.definite)"
+    needs_all = (f"exists(`{specs}`, ns -> ns.steps IS NOT NULL AND NOT ns.definite AND "
+                 f"(flat IS NULL OR NOT {jp.scans_one_key('ns.steps')}))")
     per_spec = (
         "named_struct('position', spc.position, 'name', spc.name, 'path', spc.path, "
         "'definite', spc.definite, 'supported', spc.steps IS NOT NULL, 'parsed', rootn IS NOT NULL, "
         "'node', IF(spc.steps IS NOT NULL AND spc.definite, " + jp.eval_definite("spc.steps", "rootn")
         + ", NULL), "
-        "'ms', IF(spc.steps IS NOT NULL AND NOT spc.definite, " + jp.eval_indefinite("spc.steps", "nodesall")
-        + ", NULL))"
+        "'ms', CASE WHEN spc.steps IS NULL OR spc.definite THEN NULL "
+        f"WHEN flat IS NOT NULL AND {jp.scans_one_key('spc.steps')} THEN {jp.scan_flat('spc.steps[0].keys[0]', 'flat')} "
+        f"ELSE {jp.eval_indefinite('spc.steps', 'nodesall')} END)"
     )
     finish = (
         "named_struct('position', res.position, 'name', res.name, 'path', res.path, "
@@ -60,8 +63,9 @@ def evaluate_specs(df: DataFrame, specs: str = "specs", body: str = "body",
     )
     expr = (
         f"element_at(transform(array({jp.root_node(b)}), rootn -> "
+        f"element_at(transform(array(IF({indefinite}, {jp.flat_objects('rootn', b)}, NULL)), flat -> "
         f"element_at(transform(array(IF({needs_all}, {jp.all_nodes('rootn', b)}, NULL)), nodesall -> "
-        f"transform(transform(`{specs}`, spc -> {per_spec}), res -> {finish})), 1)), 1)"
+        f"transform(transform(`{specs}`, spc -> {per_spec}), res -> {finish})), 1)), 1)), 1)"
     )
     return df.withColumn(out, F.expr(expr))
 
@@ -119,6 +123,9 @@ def wide_values(df: DataFrame, results: str = "results", out: str = "vals") -> D
     return df.withColumn(out, F.expr(expr))
 
 
-def long_values(df: DataFrame, keep: list[str], results: str = "results") -> DataFrame:
-    """One row per (exchange, spec): ``keep`` columns plus the spec's result."""
-    return df.select(*keep, F.inline(F.col(results)))
+def long_values(df: DataFrame, keep: list[str | Column], results: str = "results") -> DataFrame:
+    """One row per (exchange, spec): ``keep`` columns plus the spec's result.
+
+    A generator that drops rows would have Spark evaluate all results once more to filter by their number.
+    """
+    return df.select(*keep, F.inline_outer(results)).where("position IS NOT NULL")

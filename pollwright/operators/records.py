@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def last_member(m: str, key: str) -> Column:
     """Member ``key`` of a map parsed from a JSON object; a repeated name
     keeps its last value."""
-    return F.expr(f"element_at(filter(map_entries({m}), rme -> rme.key = '{key}'), -1).value")
+    return F.expr(f"try_element_at(filter(map_entries({m}), rme -> rme.key = '{key}'), -1).value")
 
 
 def explode_records(df: DataFrame, keep: list[str], output: str = "output") -> DataFrame:
@@ -34,7 +34,8 @@ def explode_records(df: DataFrame, keep: list[str], output: str = "output") -> D
             "filter(transform(__atexts, (rt, ri) -> IF(__akinds[ri] = 'object', "
             "named_struct('position', ri, 'rec', rt), NULL)), rx -> rx IS NOT NULL)"))
     d = df.withColumn("__atexts", arr_texts).withColumn("__akinds", arr_kinds)
-    d = d.select(*keep, output, F.explode(recs).alias("r"))
+    # An inner generator would have Spark build all records twice, to filter by their number.
+    d = d.select(*keep, output, F.explode_outer(recs).alias("r")).where("r IS NOT NULL")
     d = d.select(*keep, output, F.col("r.position").cast("int").alias("position"),
                  F.expr("from_json(r.rec, 'map<string,string>')").alias("m"))
     has_date = F.expr("array_contains(map_keys(m), 'date')")

@@ -1,4 +1,4 @@
-"""Requests built from descriptors, and the two transports that run them.
+"""Requests built from descriptors.
 
 A request is (http_method, url, header_map, form).  POST is chosen only
 when ``method`` is exactly 'POST'; POST sends ``params`` as a UTF-8 form in
@@ -45,22 +45,3 @@ def build_requests(df: DataFrame, url: str = "url") -> DataFrame:
     """One request per descriptor: id, http_method, url, header_map, form, valid."""
     cols = request_columns(df, url)
     return df.select("id", *[v.alias(k) for k, v in cols.items()])
-
-
-def recorded_transport(requests: DataFrame, archive: DataFrame) -> DataFrame:
-    """Answer requests from an archive of exchanges instead of the network.
-
-    Requests match archived exchanges of the same endpoint on (method, url,
-    form), NULL-safe.  Every match is returned (an endpoint polled many times
-    has many answers); a request without one gets status 404 and no body.
-    """
-    a = archive.select(
-        F.col("endpoint_id").alias("__ep"), F.upper("method").alias("__m"), F.col("url").alias("__u"),
-        F.col("form").alias("__f"), "exchange_id", "status", "body", "fetched_at",
-    )
-    cond = (
-        (F.col("id") == F.col("__ep")) & (F.col("http_method") == F.col("__m"))
-        & (F.col("url") == F.col("__u")) & F.col("form").eqNullSafe(F.col("__f"))
-    )
-    j = requests.join(a, cond, "left")
-    return j.withColumn("status", F.coalesce("status", F.lit(404))).drop("__ep", "__m", "__u", "__f")

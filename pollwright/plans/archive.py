@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwright.plans.monitoring import url_host
-from pollwright.session import configure
+from pollwright.session import configure, scratch_path
 from pollwright.sources.tables import RESPONSE_COLUMNS, endpoints, responses
 
 
@@ -38,9 +38,12 @@ def failed_exchanges(spark: SparkSession, folder: str) -> DataFrame:
         .dropDuplicates(["exchange_id"])
 
 
-def exchange_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Exchanges per endpoint and status, success meaning exactly 200."""
-    configure(spark)
+def exchange_outcomes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Exchanges per endpoint and status, success meaning exactly 200.
+
+    The failed exchanges are written to ``out_dir``/failures (default: a new folder of the run)."""
+    out_dir = out_dir or scratch_path(configure(spark), "outcomes")
+    failed_exchanges(spark, folder).write.parquet(f"{out_dir}/failures")
     r = responses(spark, folder).select("exchange_id", "endpoint_id", "status", "fetched_at")
     r = r.dropDuplicates(["exchange_id"])
     return r.groupBy("endpoint_id", "status").agg(
@@ -115,10 +118,12 @@ def status_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("apptype", "status", F.col("gid").cast("int").alias("level"), "exchanges")
 
 
-def rest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+def rest_log_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One text log line per successful exchange of a fully labelled
-    descriptor: [ip] [logtype] [url] [appname] time [INFO] body."""
-    configure(spark)
+    descriptor: [ip] [logtype] [url] [appname] time [INFO] body.
+
+    The lines are also written as text to ``out_dir``/lines (default: a new folder of the run)."""
+    out_dir = out_dir or scratch_path(configure(spark), "log")
     r = responses(spark, folder).where(F.col("status") == 200) \
         .select("exchange_id", "endpoint_id", "url", "fetched_at", "body")
     d = endpoints(spark, folder).select("id", "ip", "logtype", "appname", "method") \
@@ -129,12 +134,10 @@ def rest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("]\t["), F.col("appname"), F.lit("]\t"), F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss"),
         F.lit(" [INFO] "), F.col("body"),
     )
-    return j.select("exchange_id", line.alias("line")).dropDuplicates(["exchange_id"])
-
-
-def write_log_lines(lines: DataFrame, path: str) -> None:
-    """Write log lines as a text folder, one line per row."""
-    lines.select("line").write.mode("errorifexists").text(path)
+    j.select("exchange_id", line.alias("line")).dropDuplicates(["exchange_id"]).write.parquet(f"{out_dir}/table")
+    lines = spark.read.parquet(f"{out_dir}/table")
+    lines.select("line").write.text(f"{out_dir}/lines")
+    return lines
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over the tables as views.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pollwright.operators import incremental as inc
 from pollwright.operators.descriptors import enabled
-from pollwright.session import configure
+from pollwright.operators.versions import read_version, write_version
+from pollwright.session import configure, scratch_path
 from pollwright.sources.tables import endpoints, poll_state, responses
 
 # The tick of the standard runs: 2026-03-10 15:00 UTC in epoch ms.
@@ -57,11 +58,12 @@ def render_cursor_urls(spark: SparkSession, folder: str, now_ms: int = TICK_MS)
                     F.when(~F.col("failed"), F.col("sync_value")).alias("sync_value"), "failed")
 
 
-def commit_poll_state(spark: SparkSession, folder: str, now_ms: int = TICK_MS) -> DataFrame:
-    """Poll state after a tick in which every request succeeded."""
-    configure(spark)
+def commit_poll_state(spark: SparkSession, folder: str, now_ms: int = TICK_MS, state_dir: str | None = None) -> DataFrame:
+    """Poll state after a tick in which every request succeeded, written as a new version under ``state_dir``
+    (default: a new folder of the run)."""
+    state_dir = state_dir or scratch_path(configure(spark), "poll-state")
     ran = inc.ran_this_tick(_with_state(spark, folder), now_ms)
-    return inc.commit_state(poll_state(spark, folder), ran, now_ms)
+    return read_version(spark, state_dir, write_version(inc.commit_state(poll_state(spark, folder), ran, now_ms), state_dir))
 
 
 def state_orphans(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,19 +41,18 @@ def explode_records(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("exchange_id", "position", "device", "metric", "ts", "value", "pday", "output")
 
 
-def records_by_pday(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per output tag and partition day."""
+def records_by_pday(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Records per output tag and partition day, counted from the records as they were written: to ``out_dir``
+    (default: a new folder of the run), partitioned by pday."""
+    out_dir = out_dir or scratch_path(configure(spark), "records")
     r = crawled_records(spark, folder)
+    r.write.partitionBy("pday").parquet(out_dir)
+    r = spark.read.schema(r.schema).parquet(out_dir)
     return r.groupBy("output", "pday").agg(
         F.count("*").alias("records"), F.count(F.when(F.col("has_both"), 1)).alias("with_both"),
         F.countDistinct("device").alias("devices"))
 
 
-def write_records_by_pday(records: DataFrame, path: str) -> None:
-    """Write records to a folder partitioned by pday."""
-    records.write.mode("errorifexists").partitionBy("pday").parquet(path)
-
-
 def _keyed(spark, folder):
     r = crawled_records(spark, folder)
     return r.where(F.col("device").isNotNull() & F.col("metric").isNotNull() & F.col("ts").isNotNull())

@@ -53,3 +53,32 @@ def test_inferred_table_takes_lists_and_objects(spark, folder):
     bodies = [[{"a": 1}, {"a": 2}], {"b": {"c": "x"}}, "broken {", "[]"]
     rows = apps.json_table_infer(spark, folder([(i, "e", "/any", 200, b, 0) for i, b in enumerate(bodies)])).collect()
     assert sorted((r.exchange_id, r.pos, r.a, r.b and r.b.c) for r in rows) == [(0, 0, 1, None), (0, 1, 2, None), (1, 0, None, "x")]
+
+
+def test_load_far_from_a_nodes_own_mean_is_flagged(spark, folder):
+    loads = [[1.0] * 12 + [9.0], [1.0] * 8 + [9.0], [2.0] * 13]
+    rows = [(i, "e", "/_cat/nodes", 200, [{"ip": str(n), "load": str(x[i])} for n, x in enumerate(loads) if i < len(x)], i) for i in range(13)]
+    (row,) = monitoring.node_load_anomalies(spark, folder(rows)).collect()
+    assert (row.exchange_id, row.ip, row.load, round(row.z, 3)) == (12, "0", 9.0, 3.464)
+
+
+def test_counters_that_fall_start_again(spark, folder):
+    polls = [{"bulk.rejected": "5", "index.rejected": "1"}, {"bulk.rejected": "9", "index.rejected": None}, {"bulk.rejected": "2", "index.rejected": "4"}]
+    rows = [(i, "e", "/_cat/thread_pool", 200, [{"ip": "1", **p}], i) for i, p in enumerate(polls)]
+    found = monitoring.counter_delta(spark, folder(rows + rows[1:2])).collect()
+    assert sorted((r.counter, r.exchange_id, r.delta, r.reset) for r in found) == [
+        ("bulk.rejected", 1, 4, False), ("bulk.rejected", 2, 2, True), ("index.rejected", 2, 3, False)]
+
+
+def test_index_rate_is_documents_per_second(spark, folder):
+    rows = [(i, "e", "/_cat/count", 200, [{"count": str(n)}], i) for i, n in enumerate((100, 7300, 3700))]
+    assert sorted((r.exchange_id, r.delta, r.rate) for r in monitoring.index_rate(spark, folder(rows)).collect()) == [(1, 7200, 2.0), (2, -3600, -1.0)]
+
+
+def test_backslash_walk_names_what_it_finds(spark, folder):
+    from pollwright.plans import extraction
+
+    bodies = [[{"status": "green"}], [{"status": None}], [{"status": 5}], [{"status": {}}], [{}], "broken"]
+    rows = extraction.extract_scalar_backslash(spark, folder([(i, "e", "/_cat/health", 200, b, 0) for i, b in enumerate(bodies)])).collect()
+    assert sorted((r.exchange_id, r.kind, r.value) for r in rows) == [
+        (0, "string", "green"), (1, "null", "null"), (2, "number", "5"), (3, "container", None), (4, "missing", None), (5, "missing", None)]
