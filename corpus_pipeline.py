@@ -39,6 +39,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep documents in a language that is recognised with some certainty.
 
     Languages are learned from ``lang``.  Where no row has one, all texts that hold a letter are kept.
+    NULL and empty texts, and texts without a letter, have no language and go.
     """
     configure(spark)
     model = language.train_language_model(docs)
@@ -57,14 +58,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by surrogates."""
+    """Replace personal data by surrogates.  NULL and empty texts stay as they are."""
     configure(spark)
     return surrogates.replace_personal_data(docs, SURROGATE_KEY).drop("n_replaced").withColumn(
         "n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    NULL and empty texts have no words, so no source needs them and they may be left out."""
     configure(spark)
     keyed = _with_row_key(docs)
     taken = mixture.mix_sources(keyed, key="_row").where("times > 0").groupBy("_row").agg(F.max("times").alias("_times"))
@@ -72,7 +75,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 2048."""
+    """Token ids of all documents, placed in sequences of 2048.  NULL and empty texts are one closing id each."""
     configure(spark)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(tokens.token_pieces(docs, file), 2048)
