@@ -25,7 +25,7 @@ from pollwright.functions.specs import compiled_spec_array
 from pollwright.functions.text import percent_encode
 from pollwright.operators.descriptors import enabled, is_root
 from pollwright.operators.extract import evaluate_specs, latest_by_name, wide_values
-from pollwright.operators.live import live_transport, replay_session
+from pollwright.operators.live import live_transport, replay_sessions
 from pollwright.operators.requests import build_requests
 from pollwright.session import scratch_path
 
@@ -194,7 +194,7 @@ def replayed(service: DataFrame) -> Callable[[DataFrame], DataFrame]:
         F.col("method").alias("__m"), F.col("url").alias("__u"), F.col("form").alias("__f")).agg(
         F.min_by("replies", "request_id").alias("replies"))
     unknown = F.expr("array(named_struct('status', 404, 'body', CAST(NULL AS STRING)))").cast(service.schema["replies"].dataType)
-    send = live_transport(replay_session)
+    send = live_transport(replay_sessions())
 
     def answer(requests: DataFrame) -> DataFrame:
         same = (F.col("http_method") == F.col("__m")) & (F.col("url") == F.col("__u")) & F.col("form").eqNullSafe(F.col("__f"))
