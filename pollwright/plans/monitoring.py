@@ -5,7 +5,7 @@ repeats of an exchange are removed after extraction, on the small extracted
 rows: inside a window sorted by (fetched_at, exchange_id) a copy sits next
 to its original and is dropped there, so deduplication costs no extra
 shuffle.  Windows partition by node (endpoint, ip), which splits even the
-hottest endpoint into one partition per node.
+hottest endpoint into one partition per node, or by endpoint and day.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollwright.operators.nodes import element_rows, member_text, node_rows
+from pollwright.operators.timeline import with_previous
 from pollwright.session import configure
 from pollwright.sources.tables import responses
 
@@ -150,14 +151,11 @@ def _kind(v: str) -> str:
 
 def index_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Indexing rate in documents per second from successive counts."""
-    c = drop_adjacent_copies(count_readings(spark, folder), ["endpoint_id"])
-    w = Window.partitionBy("endpoint_id").orderBy(*ORDER)
-    c = c.withColumn("prev_docs", F.lag("docs").over(w)).withColumn("prev_at", F.lag("fetched_at").over(w))
-    c = c.where(F.col("prev_docs").isNotNull())
-    secs = (F.unix_micros("fetched_at") - F.unix_micros("prev_at")) / F.lit(1e6)
+    c = with_previous(count_readings(spark, folder), "endpoint_id", ["docs", "fetched_at"]).where("previous IS NOT NULL")
+    secs = (F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")) / F.lit(1e6)
     return c.select(
         "endpoint_id", "exchange_id", F.col("fetched_at").alias("at"), "docs",
-        (F.col("docs") - F.col("prev_docs")).alias("delta"), secs.alias("seconds"),
+        (F.col("docs") - F.col("previous.docs")).alias("delta"), secs.alias("seconds"),
     ).withColumn("rate", F.when(F.col("seconds") == 0, None).otherwise(F.col("delta") / F.col("seconds")))
 
 
@@ -189,24 +187,22 @@ def health_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_health_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll whose health status differs from the previous poll's."""
-    h = drop_adjacent_copies(health_readings(spark, folder), ["endpoint_id"])
-    w = Window.partitionBy("endpoint_id").orderBy(*ORDER)
-    h = h.withColumn("from_status", F.lag("status").over(w)).withColumn("rn", F.row_number().over(w))
-    h = h.where((F.col("rn") == 1) | (F.col("from_status") != F.col("status")))
-    return h.select("endpoint_id", "exchange_id", F.col("fetched_at").alias("at"), "from_status",
+    h = with_previous(health_readings(spark, folder), "endpoint_id", ["status"])
+    h = h.where("previous IS NULL OR previous.status != status")
+    return h.select("endpoint_id", "exchange_id", F.col("fetched_at").alias("at"), F.col("previous.status").alias("from_status"),
                     F.col("status").alias("to_status"), "node_total")
 
 
 def cluster_status_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds spent in each health status, each interval charged to the
     earlier poll's status."""
-    h = drop_adjacent_copies(health_readings(spark, folder), ["endpoint_id"])
-    w = Window.partitionBy("endpoint_id").orderBy(*ORDER)
-    nxt = F.lead("fetched_at").over(w)
-    h = h.withColumn("secs", (F.unix_micros(nxt) - F.unix_micros("fetched_at")) / F.lit(1e6))
-    return h.groupBy("endpoint_id", "status").agg(
-        F.coalesce(F.sum("secs"), F.lit(0.0)).alias("seconds"), F.count("*").alias("polls")
-    )
+    h = with_previous(health_readings(spark, folder), "endpoint_id", ["status", "fetched_at"])
+    secs = (F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")) / F.lit(1e6)
+    # Each poll counts for its own status and ends the interval of the one before.
+    parts = h.select("endpoint_id", F.inline(F.array(
+        F.struct("status", F.lit(0.0).alias("secs"), F.lit(1).alias("poll")),
+        F.struct(F.col("previous.status").alias("status"), secs.alias("secs"), F.lit(0).alias("poll"))))).where("status IS NOT NULL")
+    return parts.groupBy("endpoint_id", "status").agg(F.sum("secs").alias("seconds"), F.sum("poll").alias("polls"))
 
 
 # ------------------------------------------------------------------ node statistics
@@ -287,14 +283,14 @@ def node_churn(spark: SparkSession, folder: str) -> DataFrame:
     ips = F.expr("transform(from_json(body, 'array<variant>'), e -> "
                  "IF(schema_of_variant(variant_get(e, '$.ip')) = 'STRING', variant_get(e, '$.ip', 'string'), NULL))")
     sets = ex.select("exchange_id", "endpoint_id", "fetched_at", F.array_sort(F.array_distinct(
-        F.filter(ips, lambda ip: ip.isNotNull()))).alias("ips")).where("ips IS NOT NULL").dropDuplicates(["exchange_id"])
-    w = Window.partitionBy("endpoint_id").orderBy(*ORDER)
-    sets = sets.withColumn("prev", F.lag("ips").over(w)).where(F.col("prev").isNotNull())
-    joined = sets.select("endpoint_id", "exchange_id", F.col("fetched_at").alias("at"),
-                         F.explode(F.array_except("ips", "prev")).alias("ip"), F.lit("joined").alias("change"))
-    left = sets.select("endpoint_id", "exchange_id", F.col("fetched_at").alias("at"),
-                       F.explode(F.array_except("prev", "ips")).alias("ip"), F.lit("left").alias("change"))
-    return joined.unionByName(left)
+        F.filter(ips, lambda ip: ip.isNotNull()))).alias("ips")).where("ips IS NOT NULL")
+    sets = with_previous(sets, "endpoint_id", ["ips"]).where("previous IS NOT NULL")
+
+    def changes(present: str, absent: str, change: str):
+        return F.transform(F.array_except(present, absent), lambda ip: F.struct(ip.alias("ip"), F.lit(change).alias("change")))
+
+    return sets.select("endpoint_id", "exchange_id", F.col("fetched_at").alias("at"), F.inline(F.concat(
+        changes("ips", "previous.ips", "joined"), changes("previous.ips", "ips", "left"))))
 
 
 def disk_full_forecast(spark: SparkSession, folder: str) -> DataFrame:

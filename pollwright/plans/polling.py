@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwright.operators import incremental as inc
 from pollwright.operators.descriptors import enabled
+from pollwright.operators.timeline import with_previous
 from pollwright.operators.versions import read_version, write_version
 from pollwright.session import configure, scratch_path
 from pollwright.sources.tables import endpoints, poll_state, responses
@@ -84,14 +85,11 @@ def endpoint_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
     d = endpoints(spark, folder).where(F.col("schedule") > 0).select("id", "schedule")
     r = responses(spark, folder).select("exchange_id", "endpoint_id", "fetched_at")
     j = r.join(d, r.endpoint_id == d.id, "inner")
-    w = Window.partitionBy("endpoint_id").orderBy("fetched_at", "exchange_id")
-    j = j.withColumn("prev_x", F.lag("exchange_id").over(w))
-    j = j.where(F.col("prev_x").isNull() | (F.col("prev_x") != F.col("exchange_id")))
-    j = j.withColumn("gap_end", F.lead("fetched_at").over(w))
-    j = j.withColumn("gap_ms", F.floor((F.unix_micros("gap_end") - F.unix_micros("fetched_at")) / 1000)
+    j = with_previous(j, "endpoint_id", ["fetched_at"])
+    j = j.withColumn("gap_ms", F.floor((F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")) / 1000)
                      .cast("bigint"))
     j = j.where(F.col("gap_ms") > 2 * F.col("schedule"))
-    return j.select("endpoint_id", F.col("fetched_at").alias("gap_start"), "gap_end", "gap_ms",
+    return j.select("endpoint_id", F.col("previous.fetched_at").alias("gap_start"), F.col("fetched_at").alias("gap_end"), "gap_ms",
                     (F.floor(F.col("gap_ms") / F.col("schedule")) - 1).cast("bigint").alias("missed"))
 
 
