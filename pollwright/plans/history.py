@@ -10,10 +10,10 @@ from pollwright.operators.crawl import PLACEHOLDER_SPLIT
 from pollwright.operators.descriptors import enabled
 from pollwright.operators.extract import evaluate_specs, successful_exchanges, wide_values
 from pollwright.operators.incremental import spark_pattern, token_parts
-from pollwright.operators.timeline import with_latest_before
+from pollwright.operators.timeline import with_latest_before, with_previous
 from pollwright.operators.versions import read_version, write_version
 from pollwright.session import configure, scratch_path
-from pollwright.sources.tables import endpoint_changes, endpoints, once_per_exchange, responses
+from pollwright.sources.tables import DESCRIPTOR_COLUMNS, endpoint_changes, endpoints, once_per_exchange, responses
 
 
 def endpoint_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +138,28 @@ def cursor_gap_backfill(spark: SparkSession, folder: str) -> DataFrame:
         "id", F.concat("head", "cursor", "tail").alias("url"), "cursor")
     return periods.join(fetched, ["id", "url"], "left").where("ok IS NULL OR NOT ok").select(
         "id", "url", "cursor", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status")
+
+
+def descriptor_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that an admin change altered, with its value before and after; headers are masked.
+
+    Each change turns the version before it, at first the row of the descriptor table, into its own; a deleted
+    descriptor has none."""
+    configure(spark)
+    fields = [c for c in DESCRIPTOR_COLUMNS if c != "id"]
+    new = F.when(F.col("op") == "upsert", F.struct(*fields))
+    changes = endpoint_changes(spark, folder).select("change_id", "changed_at", "id", "op", new.alias("new"))
+    first = endpoints(spark, folder).select("id", F.struct(*fields).alias("first"))
+    steps = with_previous(changes, "id", ["new"], time="changed_at", tie="change_id").join(first, "id", "left")
+    old = F.when(F.col("previous").isNull(), F.col("first")).otherwise(F.col("previous.new"))
+    steps = steps.withColumn("old", old)
+    action = F.when(F.col("op") == "delete", "delete").when(F.col("old").isNull(), "create").otherwise("update")
+
+    def altered(field: str) -> Column:
+        values = [F.col(f"{side}.{field}") for side in ("old", "new")]
+        shown = [F.when(v.isNotNull(), "***") if field == "headers" else v.cast("string") for v in values]
+        return F.when(~values[0].eqNullSafe(values[1]), F.struct(
+            F.lit(field).alias("field"), shown[0].alias("old_value"), shown[1].alias("new_value")))
+
+    return steps.select("change_id", "changed_at", "id", action.alias("action"), F.inline(
+        F.array_compact(F.array(*[altered(f) for f in fields]))))

@@ -116,7 +116,11 @@ def node_rejections_between_polls(spark: SparkSession, folder: str) -> DataFrame
 
 def counter_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each node's cumulative rejection counters between polls."""
-    rd = thread_pool_readings(spark, folder, ("bulk.rejected", "index.rejected", "search.rejected"))
+    return rejection_changes(thread_pool_readings(spark, folder, ("bulk.rejected", "index.rejected", "search.rejected")))
+
+
+def rejection_changes(rd: DataFrame) -> DataFrame:
+    """Change of each counter of ``thread_pool_readings`` from one poll of its node to the next."""
     part = ["endpoint_id", "ip", "counter"]
     rd = drop_adjacent_copies(rd, part)
     w = Window.partitionBy(*part).orderBy(*ORDER)
