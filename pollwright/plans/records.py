@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.specs import compiled_spec_array
 from pollwright.operators.extract import evaluate_specs, successful_exchanges
+from pollwright.operators.nodes import member_text
 from pollwright.operators import records as rec
 from pollwright.session import configure, scratch_path
 from pollwright.sources.tables import endpoints, responses
@@ -25,13 +26,13 @@ def crawled_records(spark: SparkSession, folder: str) -> DataFrame:
     ex = successful_exchanges(responses(spark, folder), "endpoint_id", "body", "fetched_at", "stored_at")
     j = ex.join(d, ex.endpoint_id == d.id, "inner")
     e = evaluate_specs(j).withColumn("r", F.col("results")[0])
-    e = e.select("exchange_id", "fetched_at", "stored_at", "output",
+    e = e.select("exchange_id", F.col("id").alias("endpoint_id"), "fetched_at", "stored_at", "output",
                  F.col("r.kind").alias("rec_kind"), F.col("r.text").alias("rec_text"),
                  F.col("r.match_kinds").alias("rec_mkinds"), F.col("r.match_texts").alias("rec_mtexts"))
     e = e.withColumn("rec_text", F.when(F.col("rec_kind") == "object",
                                         F.expr("element_at(from_json(concat('[', rec_text, ']'), 'array<string>'), 1)"))
                      .otherwise(F.col("rec_text")))
-    return rec.explode_records(e, ["exchange_id", "fetched_at", "stored_at"])
+    return rec.explode_records(e, ["exchange_id", "endpoint_id", "fetched_at", "stored_at"])
 
 
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +114,38 @@ def readings_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("readings"), F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
         F.avg("value").alias("avg_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def _listed(exchanges: DataFrame, *key: str) -> DataFrame:
+    """(key..., id, listing): each object with a text id in the bodies, by the latest exchange that lists it."""
+    element = "from_json(body, 'array<variant>')"
+    rows = exchanges.select(*key, "fetched_at", "exchange_id", "site", F.posexplode_outer(F.expr(element)).alias("position", "el"))
+    rows = rows.withColumns({"id": member_text("el", "id", ("string",)), "name": member_text("el", "name", ("string",))}).where("id IS NOT NULL")
+    return rows.groupBy(*key, "id").agg(F.max_by(
+        F.struct("site", "name"), F.struct("fetched_at", "exchange_id", "position")).alias("listing"))
+
+
+def site_readings_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor readings per site, metric and partition day, by the latest lists of sites and of their devices.
+
+    Nothing matches across APIs (application names).  Readings of unlisted devices have no site, and sites that no
+    list names have no name."""
+    apis = endpoints(spark, folder).where("appname IS NOT NULL").select(F.col("id").alias("endpoint_id"), "appname")
+    site = F.regexp_extract("url", r"/sites/([^/]+)/devices\z", 1)
+    # A plus sign in a path stands for itself.
+    decoded = F.try_url_decode(F.replace(site, F.lit("+"), F.lit("%2B")))
+    lists = responses(spark, folder).where((F.col("status") == 200) & (F.col("url").endswith("/sites") | F.col("url").endswith("/devices"))) \
+        .join(apis, "endpoint_id").withColumn("site", F.when(site != "", decoded))
+    sites = _listed(lists.where(F.col("url").endswith("/sites")), "appname").select(
+        "appname", F.col("id").alias("site"), F.col("listing.name").alias("site_name"))
+    devices = _listed(lists.where("site IS NOT NULL"), "appname").select("appname", F.col("id").alias("device"), "listing.site")
+    readings = rec.latest_records(_keyed(spark, folder).select(
+        "device", "metric", "ts", "value", "pday", "exchange_id", "endpoint_id", "fetched_at", "position")).join(apis, "endpoint_id")
+    # Readings are added up per device before they meet the lists.
+    per_device = readings.groupBy("appname", "device", "metric", "pday").agg(
+        F.count("*").alias("n"), F.sum("value").alias("total"), F.count("value").alias("numbers"))
+    per_site = per_device.join(devices, ["appname", "device"], "left").groupBy("appname", "site", "metric", "pday").agg(
+        F.count("*").alias("devices"), F.sum("n").alias("readings"),
+        F.try_divide(F.sum("total"), F.sum("numbers")).alias("avg_value"))
+    return per_site.join(sites, ["appname", "site"], "left").select(
+        "appname", "site", "site_name", "metric", "pday", "devices", "readings", "avg_value")
