@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pollwright.llm import chat, embeddings
@@ -38,6 +39,19 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert embeddings.near_vectors(d.limit(0)).count() == 0
 
 
+def test_a_dense_block_is_compared_in_slices(monkeypatch):
+    monkeypatch.setattr(embeddings, "SLICE_ROWS", 7)
+    seen, pairs = [], embeddings.near_pairs
+    monkeypatch.setattr(embeddings, "near_pairs", lambda x, y, t: seen.append(len(x)) or pairs(x, y, t))
+    x = 1 + 0.01 * np.random.default_rng(4).normal(size=(30, 8))
+    yes = np.ones(30, dtype=bool)
+    block = pa.table({"id": np.arange(30), "copies": np.full(30, 2), "unit": x.tolist(), "asks": yes, "listed": yes})
+    got = embeddings._compare(0.93)(block).to_pandas()
+    assert max(seen) == 7 and sum(seen) == 30
+    assert got.groupby("id").links.sum().tolist() == [58] * 30
+    assert set(got.root) == {0}
+
+
 def test_conversations_round_trip(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_CHARS", 200)  # conversations in several parts
     said = ["### user: </turn>\n", "\\", "\\\\### ", "", None, "é \U0001f600", "a: b", "</turn>", "x" * 500] * 3
