@@ -119,17 +119,38 @@ def parent_values(descriptors: DataFrame, exchanges: DataFrame) -> DataFrame:
 CURSOR = r"\{syncValue::[A-Z]+::[0-9_]+::[^}]*\}"
 
 
-def archive_transport(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def extracted(answers: DataFrame) -> DataFrame:
+    """Replace ``body`` and ``specs`` by ``vals`` (name -> value text) and ``offers`` (name -> values a child can bind)."""
+    evaluated = wide_values(evaluate_specs(answers))
+    return evaluated.withColumn("offers", binding_values(evaluated)).drop("body", "specs", "results")
+
+
+def archive_transport(archive: DataFrame, specs: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
     """Answer requests (id, url, after) from recorded exchanges of the same descriptor.
 
-    Adds (sent, exchange_id, status, fetched_at, body).  A request with a time ``after`` gets the first exchange of
+    Adds (sent, exchange_id, status, fetched_at, body).  With ``specs`` (id, specs) every body is read once, where it
+    lies, and answers carry the values extracted from it (``vals``, ``offers``) instead, so that no body is shuffled.
+    A request with a time ``after`` gets the first exchange of
     its URL fetched at or after it.  A request without one stands for every recorded poll of its URL, so it gets
     each of them.  A cursor token left in the URL matches any value of that query parameter.  Requests without a
     URL are not sent.
     """
     a = archive.select(F.col("endpoint_id").alias("__ep"), F.col("url").alias("__u"), "exchange_id",
                        "status", "fetched_at").dropDuplicates(["exchange_id"])
-    bodies = archive.select(F.col("exchange_id").alias("__x"), "body")
+    if specs is None:
+        contents = archive.select(F.col("exchange_id").alias("__x"), "body")
+    else:
+        spark = archive.sparkSession
+        folder = scratch_path(spark, "archive")
+        # Descriptors may repeat an id with other specs.
+        specs = specs.withColumn("__specs", F.xxhash64("specs"))
+        keyed = specs.where(F.size("specs") > 0).dropDuplicates(["id", "__specs"])
+        a.write.parquet(f"{folder}/exchanges")
+        a = spark.read.parquet(f"{folder}/exchanges")
+        read = archive.where(F.col("status") == 200).select(F.col("exchange_id").alias("__x"), F.col("endpoint_id").alias("id"), "body")
+        extracted(read.join(F.broadcast(keyed), "id")).withColumnRenamed("id", "__id") \
+            .write.parquet(f"{folder}/values")
+        contents = spark.read.parquet(f"{folder}/values").dropDuplicates(["__x", "__id", "__specs"])
 
     def send(requests: DataFrame) -> DataFrame:
         columns = requests.columns
@@ -160,9 +181,15 @@ def archive_transport(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
         first = events.withColumn("__answer", F.last("__answer", ignorenulls=True).over(w)).where(
             F.col("__r").isNotNull()).select("__r.*", "__answer")
         answered = every.unionByName(first).select(*columns, "__answer.*")
-        wanted = bodies.join(answered.select(F.col("exchange_id").alias("__x")).distinct(), "__x", "left_semi") \
-            .dropDuplicates(["__x"])
-        sent = answered.join(wanted, F.col("exchange_id") == F.col("__x"), "left").drop("__x").withColumn("sent", F.lit(True))
+        if specs is None:
+            wanted = contents.join(answered.select(F.col("exchange_id").alias("__x")).distinct(), "__x", "left_semi") \
+                .dropDuplicates(["__x"])
+            sent = answered.join(wanted, F.col("exchange_id") == F.col("__x"), "left").drop("__x")
+        else:
+            same = (F.col("exchange_id") == F.col("__x")) & (F.col("id") == F.col("__id")) & (F.col("__tag") == F.col("__specs"))
+            sent = answered.join(specs.select("id", F.col("__specs").alias("__tag")), "id", "left").join(
+                contents, same, "left").drop("__x", "__id", "__tag", "__specs")
+        sent = sent.withColumn("sent", F.lit(True))
         return sent.unionByName(unsent.withColumn("sent", F.lit(False)), allowMissingColumns=True)
 
     return send
@@ -218,7 +245,8 @@ def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame], max_le
 
     Columns: level (0 for roots), id, parent_exchange_id, url, bindings, error, sent, exchange_id, status, vals.
     ``max_levels`` bounds the levels below the roots.  ``specs`` (id, specs) says what to extract from answers of
-    status 200 into ``vals``, by default only the keys that children bind.
+    status 200 into ``vals``, by default only the keys that children bind; a transport that extracts values itself
+    must be given the same.
 
     A child's placeholders take the values of its parent's answer; where the parent has no spec of that name, they
     take the value that its own URL was bound with.  An unbound request, like one without a URL, is listed with
@@ -237,9 +265,10 @@ def crawl(descriptors: DataFrame, send: Callable[[DataFrame], DataFrame], max_le
     levels = []
     while True:
         done = F.col("status") == 200
-        answered = send(requests).withColumn("body", F.when(done, F.col("body"))).join(specs, "id", "left")
-        evaluated = wide_values(evaluate_specs(answered))
-        found = evaluated.withColumn("offers", binding_values(evaluated)).select(
+        answered = send(requests)
+        if "body" in answered.columns:
+            answered = extracted(answered.withColumn("body", F.when(done, F.col("body"))).join(specs, "id", "left"))
+        found = answered.select(
             *requests.columns, "sent", "exchange_id", "status", "fetched_at",
             F.when(done, F.coalesce("vals", F.create_map().cast("map<string,string>"))).alias("vals"), "offers")
         path = f"{folder}/level-{len(levels)}"

@@ -55,14 +55,20 @@ def bind_url_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return b.select("child_id", "parent_exchange_id", "url", "bindings", "ok", "error")
 
 
+def _from_archive(spark, folder, d):
+    """The recorded exchanges of the enabled descriptors in ``d``, with the keys that children bind."""
+    d = d.where(enabled())
+    recorded = responses(spark, folder).join(F.broadcast(d.select(F.col("id").alias("endpoint_id")).distinct()), "endpoint_id", "left_semi")
+    return cr.archive_transport(recorded, cr.key_specs_of_parents(d))
+
+
 def crawl_requests(spark: SparkSession, folder: str, max_levels: int | None = None) -> DataFrame:
     """Every request of a crawl from all enabled roots, answered from the
     archive, at every level until no child is left to fetch, and every child
     left waiting."""
     configure(spark)
     d = endpoints(spark, folder)
-    send = cr.archive_transport(responses(spark, folder))
-    return cr.crawl(d, send, max_levels)
+    return cr.crawl(d, _from_archive(spark, folder, d), max_levels)
 
 
 def dry_run_target(d: DataFrame) -> str | None:
@@ -83,8 +89,7 @@ def descriptor_dry_run(spark: SparkSession, folder: str, target: str | None = No
     chain = w.ancestors.where(F.col("id") == target).select(F.col("ancestor").alias("id")) \
         .unionByName(d.where(F.col("id") == target).select("id"))
     dd = d.join(chain, "id", "left_semi")
-    send = cr.archive_transport(responses(spark, folder))
-    return cr.crawl(dd, send, levels)
+    return cr.crawl(dd, _from_archive(spark, folder, dd), levels)
 
 
 def nested_crawl_tick(spark: SparkSession, folder: str, now_ms: int = TICK_MS,

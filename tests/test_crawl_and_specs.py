@@ -92,6 +92,16 @@ def test_crawl_levels_against_recorded_answers(spark):
     ]
 
 
+def test_recorded_answers_carry_values_instead_of_bodies(spark):
+    d, archive = _family(spark, [("regions", "http://api.invalid/regions", 200, '[{"id":"1"}]', 0),
+                                 ("sales", "http://api.invalid/1/sales?day=20260301", 200, "{}", 1)])
+    send = cr.archive_transport(archive, cr.key_specs_of_parents(d))
+    asked = d.select("id", "url", F.lit(None).cast("timestamp").alias("after"))
+    assert "body" not in send(asked).columns
+    got, plain = (sorted(map(str, cr.crawl(d, x).collect())) for x in (send, cr.archive_transport(archive)))
+    assert got == plain and len(got) == 2
+
+
 def _family(spark, fetches):
     """A made-up parent with one child per region id, and an archive of (id, url, status, body, minute)."""
     d = spark.createDataFrame([
