@@ -107,16 +107,16 @@ def nested_crawl_tick(spark: SparkSession, folder: str, now_ms: int = TICK_MS,
     tick_d = ran.withColumn("url", F.col("rendered_url")).drop(
         "rendered_url", "executeTime", "syncValue", "next_value", "ok", "failed",
         *[c for c in ran.columns if c.startswith("__")])
-    send = cr.archive_transport(responses(spark, folder))
-    rows = cr.crawl(tick_d.drop("sync_value"), send)
-    # Records of the exchanges fetched this tick.
+    rows = cr.crawl(tick_d.drop("sync_value"), _from_archive(spark, folder, tick_d))
+    # Records of the exchanges fetched this tick.  Only bodies of descriptors that name records leave their tasks.
     rx = rows.where(F.col("status") == 200).select(F.col("id").alias("endpoint_id"), "exchange_id").distinct()
-    bodies = responses(spark, folder).where(F.col("status") == 200).select(
-        "exchange_id", "endpoint_id", "body", "fetched_at").join(rx, ["exchange_id", "endpoint_id"], "left_semi") \
-        .dropDuplicates(["exchange_id"])
     dd = base.select("id", "output", compiled_spec_array(base).alias("specs"))
     dd = dd.withColumn("specs", F.slice(F.filter("specs", lambda s: s["name"] == "key_records"), -1, 1)) \
         .where(F.size("specs") > 0)
+    naming = rx.select("endpoint_id").distinct().join(dd, F.col("endpoint_id") == F.col("id"), "left_semi")
+    bodies = responses(spark, folder).where(F.col("status") == 200).select(
+        "exchange_id", "endpoint_id", "body", "fetched_at").join(F.broadcast(naming), "endpoint_id", "left_semi") \
+        .join(rx, ["exchange_id", "endpoint_id"], "left_semi").dropDuplicates(["exchange_id"])
     e = evaluate_specs(bodies.join(dd, bodies.endpoint_id == dd.id, "inner")).withColumn("r", F.col("results")[0])
     e = e.select("exchange_id", "fetched_at", "output", F.col("r.kind").alias("rec_kind"),
                  F.when(F.col("r.kind") == "object", F.expr(
