@@ -6,6 +6,7 @@ checkpoint folder, so a stopped job resumes where it stopped.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
@@ -66,11 +67,12 @@ def poll_tick_counts(spark: SparkSession, folder: str, ticks: int = 3, interval:
     return spark.read.parquet(out).select("tick", "rows", "enabled")
 
 
-def stage_archive(archive: DataFrame, path: str, files: int) -> None:
-    """Lay the archive out as ``files`` files in stored_at order, the shape
-    in which an archive arrives (one file per stretch of time)."""
-    archive.repartitionByRange(files, "stored_at").sortWithinPartitions("stored_at") \
-        .write.mode("errorifexists").parquet(path)
+def stage_archive(archive: DataFrame, path: str) -> int:
+    """Add the archive to ``path`` as files that each hold one stretch of
+    stored_at, the shape in which an archive arrives.  A larger archive gives
+    more files, not larger ones.  Returns the number of files in ``path``."""
+    archive.repartitionByRange("stored_at").sortWithinPartitions("stored_at").write.mode("append").parquet(path)
+    return len(archive.sparkSession.read.parquet(path).inputFiles())
 
 
 def ingest_exchanges(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -119,9 +121,10 @@ def read_batches(spark: SparkSession, target: str, schema) -> DataFrame | None:
         return None
 
 
-def exchange_ingest_stream(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
+def exchange_ingest_stream(spark: SparkSession, folder: str, batches: int = 8) -> DataFrame:
     """Stream the archive into a clean exchange table, stopping half way and
-    resuming from the saved progress; returns the final table."""
+    resuming from the saved progress; returns the final table.  Each half takes
+    about half of the ``batches``, of as many files as that needs."""
     configure(spark)
     base = scratch_path(spark, "ingest")
     src, tgt, ckpt = (os.path.join(base, n) for n in ("source", "target", "ckpt"))
@@ -129,10 +132,10 @@ def exchange_ingest_stream(spark: SparkSession, folder: str, files: int = 8) ->
     cut = r.agg(F.expr("percentile_approx(unix_micros(stored_at), 0.5)").alias("m")).first().m
     first = r.where(F.unix_micros("stored_at") <= cut)
     second = r.where(F.unix_micros("stored_at") > cut)
-    stage_archive(first, src, max(1, files // 2))
-    ingest_exchanges(spark, src, tgt, ckpt)
+    half = max(1, batches // 2)
+    staged = stage_archive(first, src)
+    ingest_exchanges(spark, src, tgt, ckpt, math.ceil(staged / half))
     # New files arrive while the job is stopped; the restart picks them up.
-    second.repartitionByRange(max(1, files // 2), "stored_at").sortWithinPartitions("stored_at") \
-        .write.mode("append").parquet(src)
-    ingest_exchanges(spark, src, tgt, ckpt)
+    added = stage_archive(second, src) - staged
+    ingest_exchanges(spark, src, tgt, ckpt, math.ceil(added / half))
     return read_batches(spark, tgt, r.schema).select(*RESPONSE_COLUMNS)
