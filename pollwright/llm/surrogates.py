@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pollwright.llm.common import settle
 from pollwright.llm.names import AMBIGUOUS, COMMON, GIVEN_NAMES, PARTICLES, TITLES
 
+# Most documents with colliding entities that are sent to every task.
+FEW_DOCUMENTS = 200_000
 # Syllables that surnames are made of, by script.
 SYLLABLES = {
     "latin": ["ba", "den", "fer", "gal", "hol", "ker", "lin", "mar", "nor", "pel", "ros", "sel", "tam", "vor", "wen", "zal"],
@@ -382,8 +384,11 @@ def replace_personal_data(
     if again is None:
         sent = docs.withColumn("_again", F.lit(None).cast("array<struct<entity:string,attempt:int>>"))
     else:
-        per_document = _entities(docs, text, key).join(again, "entity").groupBy(F.col("at").alias("_at")).agg(
-            F.collect_set(F.struct("entity", "attempt")).alias("_again"))
+        per_document = settle(_entities(docs, text, key).join(again, "entity").groupBy(F.col("at").alias("_at")).agg(
+            F.collect_set(F.struct("entity", "attempt")).alias("_again")))
+        # Few such documents go to the texts; the texts are shuffled only if there are many.
+        if per_document.count() <= FEW_DOCUMENTS:
+            per_document = F.broadcast(per_document)
         sent = docs.join(per_document, F.xxhash64(F.col(key)) == F.col("_at"), "left")
     sent = sent.withColumn("_new", replaced(F.col(text), F.col("_again")))
     return sent.select(*[F.col("_new.text").alias(c) if c == text else F.col(f"`{c}`") for c in columns],

@@ -151,6 +151,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, most, monkeypatch):
     assert simhash.near_duplicates(d.limit(0)).count() == 0
 
 
+def test_colliding_surrogates_reach_their_documents_without_a_shuffle_of_texts(spark, monkeypatch):
+    again = spark.createDataFrame([("email:a@b.invalid", 1)], "entity string, attempt int")
+    monkeypatch.setattr(surrogates, "colliding_entities", lambda *_: again)
+    docs = spark.createDataFrame([(1, "write to a@b.invalid"), (2, "nothing"), (None, None)], "doc_id long, text string")
+    got = surrogates.replace_personal_data(docs, b"k")
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert texts == {1: "write to " + surrogates.surrogate("email", "a@b.invalid", b"k", 1), 2: "nothing", None: None}
+
+
 def test_surrogates():
     # All made up.
     text = ("Anna Smith met Mr. Smith. anna.s@mail.test.org, Anna.S@mail.test.org; +1 (437) 555-0689 or 43.21.141.162. "
